@@ -47,13 +47,18 @@ def starts_array(text: Column) -> Column:
     return F.coalesce(text.rlike(_LEADING_JSON_SPACE + r"\["), F.lit(False))
 
 
+def strict_parse(text: Column) -> Column:
+    """The document as a variant when it is exactly one JSON value, else NULL."""
+    return F.when(is_strict_document(text), parse(text))
+
+
 def object_payload(text: Column) -> Column:
-    """The payload as a variant when it is a JSON object, else NULL.
+    """The payload as a variant when it is exactly one JSON object, else NULL.
 
     A NULL payload behaves like ``{}`` under every accessor below: all paths
     are missing.
     """
-    return F.when(starts_object(text), parse(text))
+    return F.when(starts_object(text) & is_strict_document(text), parse(text))
 
 
 def value(v: Column, path: str) -> Column:
