@@ -170,7 +170,7 @@ def events_by_app_sorted_job(spark: SparkSession, root: str) -> DataFrame:
 
 EVENTS_BY_APP_SORTED_SQL = """
 SELECT id, event_name, app_name, org, "timestamp", event_data, created_at,
-       CAST(row_number() OVER (ORDER BY app_name COLLATE binary ASC, "timestamp" DESC, id DESC) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY app_name ASC, "timestamp" DESC, id DESC) AS INTEGER) AS rank
 FROM usage_events
 """
 
@@ -290,7 +290,7 @@ def latest_of_active_apps_job(spark: SparkSession, root: str, pool: int = 1000,
 LATEST_OF_ACTIVE_APPS_SQL = """
 WITH pool AS (SELECT app_name, "timestamp" FROM usage_events ORDER BY "timestamp" DESC, id DESC LIMIT 1000),
 latest AS (SELECT app_name, max("timestamp") AS ts FROM pool GROUP BY app_name),
-kept AS (SELECT app_name, ts FROM latest ORDER BY ts DESC, app_name COLLATE binary ASC LIMIT 15)
+kept AS (SELECT app_name, ts FROM latest ORDER BY ts DESC, app_name ASC LIMIT 15)
 SELECT e.id, e.app_name, e.event_name, e.org, e."timestamp", e.event_data, e.created_at
 FROM usage_events e JOIN kept k ON e.app_name = k.app_name AND e."timestamp" = k.ts
 """
