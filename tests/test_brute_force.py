@@ -261,7 +261,8 @@ def test_decode_and_migrate(spark, name):
     existing = R.rows(root, "usage_events")
     present = {e["event_id"] for e in existing if e["event_id"] is not None}
     after = migration.migrate_recorder_job(spark, root).collect()
-    new = sorted((r for r in after if r.id > max(e["id"] for e in existing)), key=lambda r: r.id)
+    top = max(e["id"] for e in existing)
+    new = sorted((r for r in after if r.id > top), key=lambda r: r.id)
     expect = sorted((e for e in source if statuses[e["event_id"]] == "ok" and e["event_id"] not in present),
                     key=lambda e: (e["time_fired_ts"], e["event_id"]))
     assert [r.event_id for r in new] == [e["event_id"] for e in expect]

@@ -46,9 +46,11 @@ def patch_payload(ev: DataFrame, where: Column, patch: dict[str, Column]) -> Dat
 
     Matching rows whose payload is not a JSON object stay unchanged.
     """
-    payload = J.object_payload(F.col("event_data"))
-    hit = F.coalesce(where, F.lit(False)) & payload.isNotNull()
-    return ev.withColumn("event_data", F.when(hit, merged_payload(payload, patch)).otherwise(F.col("event_data")))
+    staged = ev.withColumn("_hit", F.coalesce(where, F.lit(False)))
+    staged = staged.withColumn("_payload", F.when(F.col("_hit"), J.object_payload(F.col("event_data"))))
+    payload = F.col("_payload")
+    patched = F.when(F.col("_hit") & payload.isNotNull(), merged_payload(payload, patch)).otherwise(F.col("event_data"))
+    return staged.select(*[patched.alias(c) if c == "event_data" else F.col(c) for c in ev.columns])
 
 
 def _first_nonempty(*texts: Column) -> Column:
@@ -142,17 +144,18 @@ def reattribute_clicks(ev: DataFrame, emitter: str, url_pattern: str) -> DataFra
     ``clicked_app_name`` = the old one if non-empty, else the old payload
     ``app_name`` if non-empty, else JSON null (never the column).
     """
-    payload = J.object_payload(F.col("event_data"))
+    candidate = (F.col("event_name") == F.lit(CLICK_EVENT)) & ~F.col("app_name").eqNullSafe(F.lit(emitter))
+    staged = ev.withColumn("_payload", F.when(candidate, J.object_payload(F.col("event_data"))))
+    payload = F.col("_payload")
     page_url = J.text(payload, "$.page_url")
-    hit = (
-        (F.col("event_name") == F.lit(CLICK_EVENT))
-        & ~F.col("app_name").eqNullSafe(F.lit(emitter))
-        & F.coalesce(F.lower(page_url).contains(url_pattern.lower()), F.lit(False))
+    staged = staged.withColumn(
+        "_hit", candidate & F.coalesce(F.lower(page_url).contains(url_pattern.lower()), F.lit(False))
     )
+    hit = F.col("_hit")
     clicked = _first_nonempty(J.text(payload, "$.clicked_app_name"), J.text(payload, "$.app_name"))
     patch = {"app_name": F.lit(emitter).cast("variant"), "clicked_app_name": json_value(clicked)}
     new_payload = F.when(hit & payload.isNotNull(), merged_payload(payload, patch))
-    return ev.select(
+    return staged.select(
         *[
             F.when(hit, F.lit(emitter)).otherwise(F.col("app_name")).alias("app_name")
             if c == "app_name"
@@ -164,12 +167,17 @@ def reattribute_clicks(ev: DataFrame, emitter: str, url_pattern: str) -> DataFra
     )
 
 
-def _timestamp_fix(cutoff: dt.datetime) -> tuple[Column, Column, Column]:
-    """(matches, payload text, repaired time) for the timestamp repair."""
-    payload = F.when(F.col("timestamp") < ntz(cutoff), J.object_payload(F.col("event_data")))
-    raw = J.string_value(payload, "$.timestamp")
-    hit = F.coalesce((F.col("timestamp") < ntz(cutoff)) & (raw != ""), F.lit(False))
-    return hit, raw, wall_clock_text(raw)
+def _with_timestamp_fix(ev: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Add ``_hit`` (the row qualifies), ``_raw`` (payload text) and ``_fixed`` (parsed time).
+
+    Only rows before the cutoff parse their payload.
+    """
+    early = F.col("timestamp") < ntz(cutoff)
+    staged = ev.withColumn("_early_payload", F.when(early, J.object_payload(F.col("event_data"))))
+    staged = staged.withColumn("_raw", J.string_value(F.col("_early_payload"), "$.timestamp")).drop("_early_payload")
+    return staged.withColumn("_hit", F.coalesce(early & (F.col("_raw") != ""), F.lit(False))).withColumn(
+        "_fixed", wall_clock_text(F.col("_raw"))
+    )
 
 
 def repair_timestamps(ev: DataFrame, cutoff: dt.datetime = EPOCH) -> DataFrame:
@@ -178,20 +186,20 @@ def repair_timestamps(ev: DataFrame, cutoff: dt.datetime = EPOCH) -> DataFrame:
     The text loses every ``Z`` and has ``T`` as a space, keeps its fraction
     and ignores any offset. Rows whose text does not parse stay unchanged.
     """
-    hit, _, fixed = _timestamp_fix(cutoff)
-    return ev.withColumn("timestamp", F.when(hit & fixed.isNotNull(), fixed).otherwise(F.col("timestamp")))
+    staged = _with_timestamp_fix(ev, cutoff)
+    fixed = F.when(F.col("_hit") & F.col("_fixed").isNotNull(), F.col("_fixed")).otherwise(F.col("timestamp"))
+    return staged.select(*[fixed.alias(c) if c == "timestamp" else F.col(c) for c in ev.columns])
 
 
 def preview_timestamp_repair(ev: DataFrame, cutoff: dt.datetime = EPOCH) -> DataFrame:
     """Rows the timestamp repair would touch, with current, payload and new times."""
-    hit, raw, fixed = _timestamp_fix(cutoff)
-    return ev.filter(hit).select(
+    return _with_timestamp_fix(ev, cutoff).filter(F.col("_hit")).select(
         "id",
         "app_name",
         "event_name",
         F.col("timestamp").alias("current_timestamp"),
-        raw.alias("json_timestamp"),
-        fixed.alias("new_timestamp"),
+        F.col("_raw").alias("json_timestamp"),
+        F.col("_fixed").alias("new_timestamp"),
     )
 
 
