@@ -24,17 +24,23 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_strict_document(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON value, white space around it allowed.
-
-    ``try_parse_json`` accepts trailing text, so two bracketed copies are also
-    counted as arrays: ``[text]`` must hold one element and ``[text,0]`` two.
-    Any characters after the value either break the array, add elements, or
-    close it early, and one of the two counts then differs.
+def single_value(text: Column) -> Column:
+    """True when nothing but white space follows the first JSON value of ``text``.
+
+    ``try_parse_json`` ignores text after the first complete value, so two
+    bracketed copies are counted as arrays: ``[text]`` must hold one element
+    and ``[text,0]`` two. Characters after the value either break the array,
+    add elements, or close it early, and one of the two counts then differs.
+    The text itself may still be invalid; pair this with a parse.
     """
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(parse(text).isNotNull() & (one == 1) & (two == 2), F.lit(False))
+    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+
+
+def is_strict_document(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, white space around it allowed."""
+    return F.coalesce(parse(text).isNotNull() & single_value(text), F.lit(False))
 
 
 def starts_object(text: Column) -> Column:
@@ -49,7 +55,7 @@ def starts_array(text: Column) -> Column:
 
 def strict_parse(text: Column) -> Column:
     """The document as a variant when it is exactly one JSON value, else NULL."""
-    return F.when(is_strict_document(text), parse(text))
+    return F.when(single_value(text), parse(text))
 
 
 def object_payload(text: Column) -> Column:
@@ -58,7 +64,7 @@ def object_payload(text: Column) -> Column:
     A NULL payload behaves like ``{}`` under every accessor below: all paths
     are missing.
     """
-    return F.when(starts_object(text) & is_strict_document(text), parse(text))
+    return F.when(starts_object(text) & single_value(text), parse(text))
 
 
 def value(v: Column, path: str) -> Column:

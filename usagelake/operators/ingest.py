@@ -66,10 +66,10 @@ def classify_bodies(raw: DataFrame) -> DataFrame:
     arrays pass the object test and become ``unknown`` events.
     """
     body = F.col("body")
-    valid = J.is_strict_document(body)
-    doc = F.when(valid, J.parse(body))
+    parsed = raw.withColumn("_doc", F.when(J.single_value(body), J.parse(body)))
+    valid = F.col("_doc").isNotNull()
     shaped = J.starts_object(body) | J.starts_array(body)
-    parsed = raw.withColumn("_doc", doc).select("*", *_live_fields(F.col("_doc"), F.col("received_at")))
+    parsed = parsed.select("*", *_live_fields(F.col("_doc"), F.col("received_at")))
     reason = (
         F.when(body.isNull(), F.lit(NOT_OBJECT))
         .when(~valid, F.lit(INVALID_JSON))

@@ -89,8 +89,8 @@ def decode_recorder(joined: DataFrame) -> DataFrame:
     """
     sd = F.col("shared_data")
     empty = sd.isNull() | (sd == "")
-    valid = J.is_strict_document(sd)
-    doc = F.when(empty, F.parse_json(F.lit("{}"))).when(valid & J.starts_object(sd), J.parse(sd))
+    valid = F.col("_parsed").isNotNull()
+    doc = F.when(empty, F.parse_json(F.lit("{}"))).when(valid & J.starts_object(sd), F.col("_parsed"))
     d = F.col("_doc")
     app = F.coalesce(J.text(d, "$.app_name"), F.lit(UNKNOWN))
     name = F.coalesce(J.text(d, "$.event_name"), F.lit(UNKNOWN))
@@ -106,7 +106,8 @@ def decode_recorder(joined: DataFrame) -> DataFrame:
     )
     ok = F.col("status") == F.lit(OK)
     return (
-        joined.withColumn("_doc", doc)
+        joined.withColumn("_parsed", J.strict_parse(sd))
+        .withColumn("_doc", doc)
         .withColumn("status", status)
         .select(
             "event_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from usagelake.operators import ingest
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_table
+from usagelake.sources.tables import read_events, read_table, spread
 
 
 def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +38,7 @@ def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) ->
 
 def ingest_http_bodies_job(spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Ingest every posted body of ``raw_bodies``; returns the appended event rows."""
-    raw = read_table(spark, root, "raw_bodies")
+    raw = spread(read_table(spark, root, "raw_bodies"))
     base = ingest.max_id(read_events(spark, root))
     appended, _ = ingest_bodies(
         raw, base, target or scratch_path(spark, "ingested"), quarantine or scratch_path(spark, "quarantine")
@@ -48,12 +48,12 @@ def ingest_http_bodies_job(spark: SparkSession, root: str, target: str | None =
 
 def reject_invalid_bodies_job(spark: SparkSession, root: str) -> DataFrame:
     """The bodies live ingest refuses, with the reason."""
-    return ingest.rejected_bodies(ingest.classify_bodies(read_table(spark, root, "raw_bodies")))
+    return ingest.rejected_bodies(ingest.classify_bodies(spread(read_table(spark, root, "raw_bodies"))))
 
 
 def ingest_bus_messages_job(spark: SparkSession, root: str, target: str | None = None, rejects: str | None = None) -> DataFrame:
     """Usage messages of the legacy bus appended as events; null-named ones set aside."""
-    normalized = ingest.normalize_bus_messages(read_table(spark, root, "bus_messages"))
+    normalized = ingest.normalize_bus_messages(spread(read_table(spark, root, "bus_messages")))
     normalized = normalized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = target or scratch_path(spark, "bus_events")
@@ -71,7 +71,7 @@ BUS_COLUMNS = ["seq", "event_name", "app_name", "org", "timestamp", "event_data"
 
 def ingest_webhook_bodies_job(spark: SparkSession, root: str) -> DataFrame:
     """Webhook bodies normalised by the webhook script's rules."""
-    return ingest.normalize_webhook_bodies(read_table(spark, root, "raw_bodies"))
+    return ingest.normalize_webhook_bodies(spread(read_table(spark, root, "raw_bodies")))
 
 
 def check_event_constraints_job(spark: SparkSession, root: str) -> DataFrame:
