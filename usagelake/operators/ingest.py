@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from usagelake.functions import json as J
 from usagelake.functions import time as TM
-from usagelake.operators.ordinal import global_ordinal
+from usagelake.operators.ordinal import global_ordinal, ordinal_by_key
 
 MAX_TEXT = 255
 UNKNOWN = "unknown"
@@ -104,6 +104,12 @@ def assign_ids(batch: DataFrame, base_id: int, order: list[Column]) -> DataFrame
     return numbered.withColumn("id", F.lit(base_id) + F.col("_ordinal").cast("long")).drop("_ordinal")
 
 
+def assign_ids_by_key(batch: DataFrame, base_id: int, key: str) -> DataFrame:
+    """Number a batch ``base_id + 1, ...`` in ascending order of a unique integer key."""
+    numbered = ordinal_by_key(batch, key, "_ordinal")
+    return numbered.withColumn("id", F.lit(base_id) + F.col("_ordinal")).drop("_ordinal")
+
+
 def max_id(ev: DataFrame) -> int:
     """The table's largest id, 0 for an empty table."""
     value = ev.agg(F.max("id")).first()[0]

@@ -5,6 +5,8 @@ These helpers give the same answers without that bottleneck:
 
 * :func:`global_ordinal` numbers rows 1..N in a total order through a range
   partitioning, per-partition positions and a small offset table;
+* :func:`ordinal_by_key` does the same for a unique integer key from value
+  buckets alone;
 * :func:`id_neighbours` finds the previous and next id per row inside bounded
   id buckets and patches bucket edges from a per-bucket summary;
 * :func:`kth_smallest` finds an exact order statistic by narrowing a range
@@ -80,6 +82,28 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "rank", parti
     )
 
 
+def ordinal_by_key(df: DataFrame, key: str, name: str = "rank", bucket_size: int = DEFAULT_ID_BUCKET) -> DataFrame:
+    """Number rows 1..N in ascending order of a unique integer ``key``.
+
+    Rows fall into buckets of ``bucket_size`` consecutive key values, so no
+    bucket holds more than ``bucket_size`` rows. A table of per-bucket row
+    counts (one row per non-empty bucket) gives each bucket its offset, and a
+    row number inside the bucket completes the ordinal. The result depends on
+    the key values only, so retried tasks reproduce it without any
+    intermediate table.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(bucket_size)).cast("long"))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_bucket").orderBy(F.col(key).asc())
+    return (
+        bucketed.join(offsets, "_bucket")
+        .withColumn(name, (F.col("_base") + F.row_number().over(inside)).cast("long"))
+        .drop("_bucket", "_base")
+    )
+
+
 def id_neighbours(
     df: DataFrame,
     within: str | None = None,

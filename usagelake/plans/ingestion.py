@@ -29,7 +29,7 @@ def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) ->
     classified = ingest.classify_bodies(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.rejected_bodies(classified).write.mode("append").parquet(quarantine)
-        accepted = ingest.assign_ids(ingest.normalize_bodies(classified), base_id, [F.col("seq").asc()])
+        accepted = ingest.assign_ids_by_key(ingest.normalize_bodies(classified), base_id, "seq")
         accepted.select(*ingest.INGESTED_COLUMNS).write.mode("append").parquet(target)
     finally:
         classified.unpersist()

@@ -89,7 +89,7 @@ def ingest_stream(
             if ids is not None:
                 earlier = ids.filter(F.col(BATCH) < batch_id).agg(F.max("max_id")).first()[0]
             base = max(base_id, int(earlier or 0))
-            accepted = ingest.assign_ids(ingest.normalize_bodies(classified), base, [F.col("seq").asc()])
+            accepted = ingest.assign_ids_by_key(ingest.normalize_bodies(classified), base, "seq")
             accepted = accepted.select(*ingest.INGESTED_COLUMNS)
             accepted.write.mode("overwrite").parquet(batch_folder(target, batch_id))
             written = session.read.parquet(batch_folder(target, batch_id)).agg(F.max("id")).first()[0]
