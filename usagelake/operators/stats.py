@@ -78,3 +78,15 @@ def subset_totals(ev: DataFrame, apps: list[str], as_of: dt.datetime, window: dt
     a name listed twice counts once. The name filter reaches the scan."""
     rows = ev.filter(F.col("app_name").isin(sorted(set(apps))))
     return rows.agg(*counter_aggs(as_of, window, open_event))
+
+
+def daily_activity(ev: DataFrame, open_event: str = OPEN_EVENT) -> DataFrame:
+    """Events and opens per app and UTC calendar day, for usage trends.
+
+    One partial aggregate per task on (app, day) before the shuffle, so the
+    shuffled volume is bounded by apps x days x tasks.
+    """
+    return ev.groupBy("app_name", F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == F.lit(open_event)).alias("opens"),
+    )

@@ -407,3 +407,15 @@ SHORT_NAMES_SQL = """
 SELECT e.id, e.app_name, coalesce(s.short_name, e.app_name) AS short_name
 FROM usage_events e LEFT JOIN short_labels s ON s.app_name = e.app_name
 """
+
+
+def daily_app_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events and opens per app and UTC day."""
+    return stats.daily_activity(read_events(spark, root))
+
+
+DAILY_APP_ACTIVITY_SQL = """
+SELECT app_name, CAST("timestamp" AS DATE) AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE event_name = 'app_opened') AS opens
+FROM usage_events GROUP BY app_name, CAST("timestamp" AS DATE)
+"""

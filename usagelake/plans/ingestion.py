@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.operators import ingest
+from usagelake.operators import ingest, quality
 from usagelake.session import scratch_path
 from usagelake.sources.tables import read_events, read_table, spread
 
@@ -89,3 +89,17 @@ SELECT id, reason FROM (
   UNION ALL SELECT id, 'long_app_name' FROM usage_events WHERE length(app_name) > 255
   UNION ALL SELECT id, 'long_org' FROM usage_events WHERE length(org) > 255)
 """
+
+
+def retried_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of event rows that repeat one content under several ids."""
+    return quality.retried_duplicates(read_events(spark, root))
+
+
+RETRIED_DUPLICATES_SQL = """
+SELECT min(id) AS first_id, max(id) AS last_id, count(*) AS copies, app_name, event_name, "timestamp",
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM usage_events
+GROUP BY event_name, app_name, org, "timestamp", event_data
+HAVING count(*) > 1
+"""
