@@ -7,12 +7,15 @@ JSON payloads keep the last value of a repeated key, which the variant parser
 only does when duplicate keys are allowed.
 
 Intermediate tables (global orderings, snapshots) are written below the
-cluster's shared checkpoint folder, ``spark.checkpoint.dir``. The library never
-invents a machine-local folder: when the setting is missing it raises.
+cluster's shared checkpoint folder, ``spark.checkpoint.dir``. On a cluster the
+library never invents a machine-local folder: when the setting is missing it
+raises. Only a local-mode session, whose tasks all run on one machine, falls
+back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +45,9 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # Local mode runs every task on this machine, so a private folder is shared.
+        root = tempfile.mkdtemp(prefix="usagelake-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
