@@ -60,15 +60,18 @@ def statistics_by_app_folded(ev: DataFrame, as_of: dt.datetime, window: dt.timed
 
     Grouping uses the ICU collation ``UNICODE_CI_AI_RTRIM`` (primary strength
     ignores case, accents and width variants; RTRIM drops trailing spaces),
-    so no text is rewritten.
+    so no text is rewritten. Rows are first counted per exact name (a hash
+    aggregate with map-side combine); only the distinct names are folded.
     """
     payload = J.object_payload(F.col("event_data"))
     opened = F.coalesce(J.string_value(payload, "$.event_name") == F.lit(open_event), F.lit(False))
+    exact = ev.withColumn("_opened", opened).groupBy("app_name").agg(
+        *counter_aggs(as_of, window, open_event, opens=F.col("_opened"))
+    )
     folded = F.collate(F.col("app_name"), "UNICODE_CI_AI_RTRIM")
     return (
-        ev.withColumn("_opened", opened)
-        .groupBy(folded.alias("_group"))
-        .agg(F.min("app_name").alias("app_name"), *counter_aggs(as_of, window, open_event, opens=F.col("_opened")))
+        exact.groupBy(folded.alias("_group"))
+        .agg(F.min("app_name").alias("app_name"), *[F.sum(c).cast("long").alias(c) for c in COUNTERS])
         .drop("_group")
     )
 
