@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from tests import reference as R
+from tests import rules as R
 from usagelake.plans import dashboard, enrichment, history, ingestion, migration
 from usagelake.plans.defaults import AS_OF, ZONE
 

@@ -9,7 +9,7 @@ import unicodedata
 
 import pytest
 
-from tests import reference as R
+from tests import rules as R
 from tests.oracle import assert_same
 from usagelake.operators import feeds
 from usagelake.plans import dashboard, history, migration, storage

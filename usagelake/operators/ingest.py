@@ -57,7 +57,7 @@ def _live_fields(doc: Column, received_at: Column) -> list[Column]:
 
 
 def classify_bodies(raw: DataFrame) -> DataFrame:
-    """Parse raw bodies and attach the live rules' verdict.
+    """Parse raw bodies and attach the live rules' decision.
 
     Adds ``reason`` (NULL when accepted, else ``invalid_json``,
     ``not_object`` or ``too_long``) and the promoted fields. Validity is
