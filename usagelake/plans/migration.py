@@ -20,7 +20,7 @@ RUN_AT = AS_OF
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     events, data, types = read_recorder(spark, root)
-    return migrate.decode_recorder(migrate.join_recorder(events, data, types))
+    return migrate.decode_recorder(migrate.join_recorder(events, spread(data), types))
 
 
 def join_recorder_job(spark: SparkSession, root: str) -> DataFrame:
