@@ -109,7 +109,8 @@ def latest_ingested(ev: DataFrame, n: int = 5) -> DataFrame:
 def events_by_app_sorted(ev: DataFrame) -> DataFrame:
     """The whole table by app (binary order), then newest first, ranked 1..N."""
     order = [F.col("app_name").asc(), F.col("timestamp").desc(), F.col("id").desc()]
-    return global_ordinal(ev.select(*FEED_COLUMNS), order, "rank")
+    ranked = global_ordinal(ev.select(*FEED_COLUMNS), order, "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def adjacent_event(ev: DataFrame, from_id: int, direction: str, app: str = "") -> DataFrame:

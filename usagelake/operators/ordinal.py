@@ -77,7 +77,7 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "rank", parti
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
     return (
         stored.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_base") + F.col("_pos") + 1).cast("int"))
+        .withColumn(name, (F.col("_base") + F.col("_pos") + 1).cast("long"))
         .drop("_part", "_pos", "_base")
     )
 
