@@ -1,8 +1,9 @@
 """Recent-activity feeds, lookups and navigation over the event store.
 
 Newest-first means ``timestamp`` descending with ``id`` descending breaking
-ties. Overall top-n feeds plan as a single ``TakeOrderedAndProject`` (each task
-keeps n rows); per-app top-n plans a ``WindowGroupLimit`` on both sides of the
+ties. Overall top-n feeds run a ``TakeOrderedAndProject`` (each task keeps n
+rows) over the narrow ordering columns and fetch the winners' full rows by id
+afterwards; per-app top-n plans a ``WindowGroupLimit`` on both sides of the
 shuffle, so a dominant app sends at most n rows per task across the network.
 """
 
@@ -47,11 +48,47 @@ def filter_events(ev: DataFrame, app: str | None = None, event: str | None = Non
     return out
 
 
+def top_rows(ev: DataFrame, order: list[Column], order_columns: list[str], limit: int, columns: list[str]) -> DataFrame:
+    """The first ``limit`` rows in ``order`` with ``rank``, fetched late (see :func:`scoped_top_rows`)."""
+    return scoped_top_rows(ev, {"": None}, order, order_columns, limit, columns).drop("scope")
+
+
+def scoped_top_rows(
+    ev: DataFrame,
+    scopes: dict[str, Column | None],
+    order: list[Column],
+    order_columns: list[str],
+    limit: int,
+    columns: list[str],
+) -> DataFrame:
+    """The first ``limit`` rows in ``order`` of each scope (a filter of ``ev``,
+    ``None`` for all rows), with ``scope`` and ``rank``.
+
+    The top-n runs over ``id`` and the ordering columns only, so the wide
+    payload column is not read for every row; all scopes are ranked in one
+    job. The winning ids (at most ``limit`` per scope) are then fetched in one
+    scan whose ``IN`` filter reaches the Parquet reader, where row-group
+    statistics skip everything else. Ids are unique, so each picked id is
+    exactly one row.
+    """
+    ranked = None
+    for label, condition in scopes.items():
+        rows = ev if condition is None else ev.filter(condition)
+        narrow = rows.select("id", *[c for c in order_columns if c != "id"]).orderBy(*order).limit(limit)
+        part = rank_small(narrow, order).select(F.lit(label).alias("scope"), "id", "rank")
+        ranked = part if ranked is None else ranked.unionByName(part)
+    picked = ranked.collect()
+    ranks = ev.sparkSession.createDataFrame(
+        [(r["scope"], r["id"], r["rank"]) for r in picked], "scope string, id long, rank int"
+    )
+    fetched = ev.filter(F.col("id").isin(sorted({r["id"] for r in picked}))).select(*columns)
+    return F.broadcast(ranks).join(fetched, "id").select("scope", *columns, "rank")
+
+
 def recent_events(ev: DataFrame, app: str | None = None, n: int = 15) -> DataFrame:
     """The ``n`` newest events, overall or of one app, with ``rank`` 1 = newest."""
     _check_limit(n)
-    top = filter_events(ev, app=app).orderBy(*newest_first()).limit(n).select(*FEED_COLUMNS)
-    return rank_small(top, newest_first())
+    return top_rows(filter_events(ev, app=app), newest_first(), ["timestamp"], n, FEED_COLUMNS)
 
 
 def top_n_by(df: DataFrame, key: str, n: int, columns: list[str], order: list[Column] | None = None) -> DataFrame:
@@ -94,16 +131,14 @@ def feed_page(ev: DataFrame, offset: int = 0, n: int = 15) -> DataFrame:
     _check_limit(n)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    head = ev.orderBy(*newest_first()).limit(offset + n).select(*FEED_COLUMNS)
-    return rank_small(head, newest_first()).filter(F.col("rank") > offset)
+    return top_rows(ev, newest_first(), ["timestamp"], offset + n, FEED_COLUMNS).filter(F.col("rank") > offset)
 
 
 def latest_ingested(ev: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recently ingested rows; rows without ``created_at`` come last."""
     _check_limit(n)
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-    top = ev.orderBy(*order).limit(n).select(*FEED_COLUMNS)
-    return rank_small(top, order)
+    return top_rows(ev, order, ["created_at"], n, FEED_COLUMNS)
 
 
 def events_by_app_sorted(ev: DataFrame) -> DataFrame:

@@ -85,15 +85,10 @@ def statistics_by_app_folded_job(spark: SparkSession, root: str, as_of: dt.datet
 
 def recent_events_job(spark: SparkSession, root: str, apps: tuple[str | None, ...] = FEED_APPS, n: int = RECENT_N) -> DataFrame:
     """The newest-n feed, overall (scope ``all``) and for each named app."""
-    ev = read_events(spark, root)
-    parts = [
-        feeds.recent_events(ev, app, n).select(F.lit(app or "all").alias("scope"), *feeds.FEED_COLUMNS, "rank")
-        for app in apps
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    if n < 0:
+        raise ValueError(f"limit must not be negative, got {n}")
+    scopes = {(app or "all"): (F.col("app_name") == F.lit(app) if app else None) for app in apps}
+    return feeds.scoped_top_rows(read_events(spark, root), scopes, feeds.newest_first(), ["timestamp"], n, feeds.FEED_COLUMNS)
 
 
 RECENT_EVENTS_SQL = """
