@@ -50,12 +50,35 @@ def _read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | No
         return None
 
 
-def _start(frame: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, name: str | None, mode: str = "append") -> StreamingQuery:
+def _start(
+    frame: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool,
+    name: str | None,
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a ``foreachBatch`` query.
+
+    A stateful query keeps the number of state partitions it was first
+    started with (recorded in its checkpoint); ``state_partitions`` sets that
+    number for a new query without changing the session for other work.
+    """
     writer = frame.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = frame.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def ingest_stream(
@@ -126,6 +149,7 @@ def fan_out_stream(
     sinks: dict[str, tuple[Callable[[DataFrame, int], None], str]],
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Deliver every bus message to several sinks, each as its own query.
 
@@ -137,7 +161,7 @@ def fan_out_stream(
     queries = {}
     for name, (handler, checkpoint) in sinks.items():
         frame = read_stream(spark, source, S.BUS_MESSAGES, files_per_batch).dropDuplicates(["seq"])
-        queries[name] = _start(frame, handler, checkpoint, available_now, None)
+        queries[name] = _start(frame, handler, checkpoint, available_now, None, state_partitions=state_partitions)
     return queries
 
 
@@ -148,6 +172,7 @@ def statistics_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-app running counters as events stream in.
 
@@ -167,7 +192,7 @@ def statistics_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
 
-    return _start(state, handle, checkpoint, available_now, None, mode="complete")
+    return _start(state, handle, checkpoint, available_now, None, mode="complete", state_partitions=state_partitions)
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
