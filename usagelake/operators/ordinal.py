@@ -59,13 +59,15 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "rank", parti
     numbering even if tasks are retried, and the per-partition row counts
     (one row per partition) become running offsets that are broadcast back.
     The order should be total (end with a unique key) for a stable result.
+    Without an explicit ``partitions`` the range partitions follow
+    ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring ones; merged partitions are still contiguous ranges.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id().cast("long")
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_part", part)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33))
     )

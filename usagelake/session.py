@@ -4,7 +4,8 @@ Every job calls :func:`configure` first. Timestamps are stored as
 ``TIMESTAMP_NTZ`` holding UTC wall-clock values; parsing offsets and epochs
 passes through zoned ``TIMESTAMP`` values, so the session zone must be UTC.
 JSON payloads keep the last value of a repeated key, which the variant parser
-only does when duplicate keys are allowed.
+only does when duplicate keys are allowed. Cached intermediate results may be
+re-partitioned by adaptive execution.
 
 Intermediate tables (global orderings, snapshots) are written below the
 cluster's shared checkpoint folder, ``spark.checkpoint.dir``. On a cluster the
@@ -23,6 +24,10 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs that keep an intermediate result for several outputs (quarantine
+    # and accepted rows, report and rows) let adaptive execution size the
+    # kept data's partitions, as it does for uncached shuffles.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
