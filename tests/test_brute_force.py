@@ -374,3 +374,18 @@ def test_dashboard_snapshot_agrees(spark, name):
         assert tuple(r)[:9] == tuple(c)
         assert r.rank == ranks[r.position]
         assert (r.all_total_events, r.all_events_last_24h, r.all_total_opens) == tuple(overall)[1:]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_org_statistics(spark, name):
+    root = folder(name)
+    since = AS_OF - dt.timedelta(hours=24)
+    want: dict = {}
+    for e in R.rows(root, "usage_events"):
+        org = R.resolve_org(e["org"], R.payload(e["event_data"]))
+        counts = want.setdefault(org, [0, 0, 0])
+        counts[0] += 1
+        counts[1] += e["timestamp"] >= since
+        counts[2] += e["event_name"] == "app_opened"
+    got = {r.org: [r.total_events, r.events_last_24h, r.total_opens] for r in enrichment.org_statistics_job(spark, root).collect()}
+    same(got, want)

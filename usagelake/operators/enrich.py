@@ -16,6 +16,7 @@ from usagelake.functions import json as J
 from usagelake.functions import text as X
 from usagelake.functions.time import local_wall_clock, ntz
 from usagelake.operators import roster as R
+from usagelake.operators import stats
 
 CLICK_EVENT = "app_clicked"
 CONTEXT_SEPARATOR = " · "
@@ -206,3 +207,15 @@ def filter_by_payload(ev: DataFrame, path: str, values: list[str]) -> DataFrame:
     """Rows whose payload holds a JSON string at ``path`` equal to one of ``values``."""
     p = _payload()
     return with_payload(ev).filter(J.string_value(p, path).isin(list(values))).drop(_PAYLOAD)
+
+
+def org_statistics(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The three usage counters per resolved organisation (NULL when none resolves).
+
+    The organisation is resolved per row (a narrow step), then counted with a
+    map-side partial aggregate, so a dominant organisation costs one partial
+    row per task.
+    """
+    resolved = with_payload(ev).withColumn("org", org_expr()).drop(_PAYLOAD)
+    return resolved.groupBy("org").agg(*stats.counter_aggs(as_of))
+
