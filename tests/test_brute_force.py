@@ -359,6 +359,18 @@ def test_timestamp_repair(spark, name):
             if fixed is not None:
                 want = fixed.replace(tzinfo=None)
         assert got[e["id"]] == want, (e, got[e["id"]])
+    preview = {r.id: (r.json_timestamp, r.new_timestamp, r.current_timestamp) for r in history.preview_timestamp_repair_job(spark, root).collect()}
+    expected = {}
+    for e in R.rows(root, "usage_events"):
+        ts = R.payload(e["event_data"]).get("timestamp")
+        if e["timestamp"] < R.EPOCH and isinstance(ts, str) and ts:
+            cleaned = ts.replace("Z", "").replace("T", " ")
+            try:
+                fixed = dt.datetime.fromisoformat(cleaned) if __import__("re").match(r"^\d{4}-\d{2}-\d{2}", cleaned) else None
+            except ValueError:
+                fixed = None
+            expected[e["id"]] = (ts, fixed.replace(tzinfo=None) if fixed else None, e["timestamp"])
+    same(preview, expected)
 
 
 @pytest.mark.parametrize("name", FOLDERS)
