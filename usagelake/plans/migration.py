@@ -69,7 +69,8 @@ def migrate_recorder(
     Undecodable payloads go to ``quarantine`` with their reason; new rows are
     appended to ``target`` (the event table's folder in production). The
     decoded source is kept (memory, spilling to disk) so payloads are parsed
-    once for the rows, the quarantine and the report.
+    once for the rows, the quarantine and the report; the report is computed
+    when it is read, against the table as it was before the load.
     """
     ev = read_events(spark, root)
     decoded = _decoded(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
@@ -77,12 +78,9 @@ def migrate_recorder(
     decoded.filter(F.col("status") != F.lit(migrate.OK)).select("event_id", "status", "time_fired_ts").write.mode(
         "append"
     ).parquet(quarantine or scratch_path(spark, "migration_rejects"))
-    report = migrate.migration_report(decoded, ev).first()
     migrate.migration_rows(decoded, ev, max_id(ev), run_at).write.mode("append").parquet(out)
-    decoded.unpersist()
     added = spark.read.schema(S.EVENTS).parquet(out)
-    summary = spark.createDataFrame([report.asDict()], "processed long, inserted long, skipped long, rejected long, target_total long")
-    return ev.unionByName(added), summary
+    return ev.unionByName(added), migrate.migration_report(decoded, ev)
 
 
 def migrate_recorder_job(spark: SparkSession, root: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
