@@ -13,7 +13,7 @@ from usagelake.operators import migrate
 from usagelake.operators.ingest import max_id
 from usagelake.plans.defaults import AS_OF, RECENT_N
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_recorder, read_table, spread
+from usagelake.sources.tables import read_events, read_recorder, read_table, spread, table_path
 
 RUN_AT = AS_OF
 
@@ -80,9 +80,10 @@ def migrate_recorder(
     report = migrate.migration_report(decoded, ev).first()
     migrate.migration_rows(decoded, ev, max_id(ev), run_at).write.mode("append").parquet(out)
     decoded.unpersist()
-    added = spark.read.schema(S.EVENTS).parquet(out)
     summary = spark.createDataFrame([report.asDict()], "processed long, inserted long, skipped long, rejected long, target_total long")
-    return ev.unionByName(added), summary
+    if out.rstrip("/") == table_path(root, "usage_events").rstrip("/"):
+        return read_events(spark, root), summary
+    return ev.unionByName(spark.read.schema(S.EVENTS).parquet(out)), summary
 
 
 def migrate_recorder_job(spark: SparkSession, root: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
