@@ -262,3 +262,14 @@ def test_legacy_sensor_edges(spark):
 def test_constraints(spark):
     ev = events(spark, [{"app_name": "x" * 256, "org": "o" * 300}, {"app_name": "ok", "org": " "}])
     assert sorted((r.id, r.reason) for r in ingest.check_constraints(ev).collect()) == [(1, "long_app_name"), (1, "long_org")]
+
+
+def test_batch_ingest_runs_once(spark, tmp_path):
+    from usagelake.plans.ingestion import ingest_bodies
+
+    raw = bodies(spark, ['{"app_name": "a"}', "{bad", '{"app_name": "b"}'])
+    target, quarantine = str(tmp_path / "target"), str(tmp_path / "quarantine")
+    first, bad = ingest_bodies(raw, 100, target, quarantine)
+    again, bad_again = ingest_bodies(raw, 100, target, quarantine)
+    assert sorted((r.seq, r.id) for r in again.collect()) == [(1, 101), (3, 102)]
+    assert bad_again.count() == 1

@@ -12,20 +12,36 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from usagelake.operators import ingest, quality
 from usagelake.session import scratch_path
 from usagelake.sources.tables import read_events, read_table, spread
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Classify, quarantine, number and append one batch of raw bodies.
 
-    Returns the appended rows and the quarantined rows, both read back from
+    Returns the target's and the quarantine's rows, both read back from
     storage. The classification is kept (memory, spilling to disk) so the
-    bodies are parsed once for both outputs.
+    bodies are parsed once for both outputs. Running the same batch again
+    adds nothing: bodies whose ``seq`` already sits in the target or the
+    quarantine are skipped, and numbering continues above ids already given.
     """
     spark = raw.sparkSession
+    done_ok, done_bad = _existing(spark, target), _existing(spark, quarantine)
+    if done_ok is not None:
+        raw = raw.join(done_ok.select("seq"), "seq", "left_anti")
+        base_id = max(base_id, int(done_ok.agg(F.max("id")).first()[0] or 0))
+    if done_bad is not None:
+        raw = raw.join(done_bad.select("seq"), "seq", "left_anti")
     classified = ingest.classify_bodies(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.rejected_bodies(classified).write.mode("append").parquet(quarantine)
