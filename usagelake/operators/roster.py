@@ -48,10 +48,11 @@ def app_cards(ev: DataFrame, roster: DataFrame, as_of: dt.datetime, n: int = 15)
     rows = _roster_events(ev, keys)
     counters = stats.statistics_by_app(rows, as_of)
     recent = feeds.recent_lists_by_app(rows, n)
-    return _assemble_cards(keys, counters, recent)
+    return assemble_cards(keys, counters, recent)
 
 
-def _assemble_cards(keys: DataFrame, counters: DataFrame, recent: DataFrame) -> DataFrame:
+def assemble_cards(keys: DataFrame, counters: DataFrame, recent: DataFrame) -> DataFrame:
+    """Join roster keys to per-app counters and newest lists; idle apps get zeros and ``[]``."""
     empty = F.array().cast(S.RECENT_ITEM)
     joined = keys.join(counters.withColumnRenamed("app_name", "app_key"), "app_key", "left").join(
         recent.withColumnRenamed("app_name", "app_key"), "app_key", "left"

@@ -351,7 +351,7 @@ def dashboard_snapshot_job(spark: SparkSession, root: str, as_of: dt.datetime =
     per_app = stats.statistics_by_app(ev, as_of)
     totals = per_app.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"all_{c}") for c in stats.COUNTERS])
     on_roster = ev.join(F.broadcast(keys.select(F.col("app_key").alias("app_name")).distinct()), "app_name", "left_semi")
-    cards = roster._assemble_cards(keys, per_app, feeds.recent_lists_by_app(on_roster, n))
+    cards = roster.assemble_cards(keys, per_app, feeds.recent_lists_by_app(on_roster, n))
     ranked = roster.rank_cards(roster.cards_with_activity(cards), modes=("recent",)).drop("mode", "last_event_at")
     overall = totals.first()
     return ranked.select(
