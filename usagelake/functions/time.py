@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 MAX_DATE_MILLIS = 8.64e15
 
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-][0-9])"
+_MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=\z|Z|[+-][0-9])"
 
 
 def ntz(value: dt.datetime | str) -> Column:
@@ -81,7 +81,7 @@ def logger_time(text: Column) -> Column:
     fraction makes the parse fail (NULL).
     """
     cleaned = F.replace(F.substring_index(F.replace(text, F.lit("Z"), F.lit("")), ".", 1), F.lit("T"), F.lit(" "))
-    strict = cleaned.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    strict = cleaned.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(strict, to_ntz(F.try_to_timestamp(cleaned, F.lit("yyyy-MM-dd HH:mm:ss"))))
 
 
