@@ -71,3 +71,31 @@ def test_url_label_matches_rule(spark, parts):
     got = evaluate(spark, urls, X.url_label)
     want = [R.url_label(u) for u in urls]
     assert got == want, [(u, g, w) for u, g, w in zip(urls, got, want) if g != w][:3]
+
+
+stamps = st.tuples(
+    st.integers(1900, 2100), st.integers(1, 13), st.integers(1, 31), st.sampled_from(["T", " "]),
+    st.integers(0, 24), st.integers(0, 59), st.integers(0, 59),
+    st.sampled_from(["", ".5", ".123", ".123456", ".1234567"]),
+    st.sampled_from(["", "Z", "+02:00", "-05:00", "+0530", "-08"]),
+)
+
+
+@SETTINGS
+@given(parts=st.lists(stamps, min_size=1, max_size=40))
+def test_iso_instant_matches_rule(spark, parts):
+    from usagelake.functions.time import iso_instant
+
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}" for y, mo, d, sep, h, mi, s, frac, zone in parts]
+    got = evaluate(spark, texts, iso_instant)
+    want = [R.iso_instant(t) for t in texts]
+    assert got == want, [(t, g, w) for t, g, w in zip(texts, got, want) if g != w][:3]
+
+
+@SETTINGS
+@given(parts=st.lists(stamps, min_size=1, max_size=40))
+def test_logger_time_matches_rule(spark, parts):
+    from usagelake.functions.time import logger_time
+
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}" for y, mo, d, sep, h, mi, s, frac, zone in parts]
+    assert evaluate(spark, texts, logger_time) == [R.logger_time(t) for t in texts]
