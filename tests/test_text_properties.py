@@ -99,3 +99,17 @@ def test_logger_time_matches_rule(spark, parts):
 
     texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}" for y, mo, d, sep, h, mi, s, frac, zone in parts]
     assert evaluate(spark, texts, logger_time) == [R.logger_time(t) for t in texts]
+
+
+objects = st.dictionaries(st.sampled_from(["org", "reviewed", "a", "b", "A", "app_name"]), json_values, max_size=5)
+
+
+@SETTINGS
+@given(docs=st.lists(objects, min_size=1, max_size=30))
+def test_payload_patch_matches_dict_merge(spark, docs):
+    from usagelake.operators.repair import merged_payload
+
+    patch = {"reviewed": J.json_literal(True), "org": J.json_literal(None)}
+    texts = [json.dumps(d) for d in docs]
+    got = evaluate(spark, texts, lambda c: merged_payload(J.object_payload(c), patch))
+    assert [json.loads(g) for g in got] == [dict(d, reviewed=True, org=None) for d in docs]
