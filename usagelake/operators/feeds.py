@@ -219,13 +219,17 @@ def latest_of_active_apps(ev: DataFrame, pool: int = 1000, apps: int = 15) -> Da
     The newest time per app is taken within the pool; apps are kept by that
     time descending, ties by name. Every row of the table matching a kept
     (app, time) pair is returned, ties and repeats included. The kept pairs
-    (at most ``apps`` rows) are broadcast into a semi join.
+    (at most ``apps`` rows) first become a filter on their times, which the
+    Parquet reader uses to skip row groups, then a broadcast semi join.
     """
     _check_limit(pool)
     _check_limit(apps)
-    recent = ev.orderBy(*newest_first()).limit(pool).select("app_name", "timestamp")
+    recent = ev.select("id", "app_name", "timestamp").orderBy(*newest_first()).limit(pool)
     latest = recent.groupBy("app_name").agg(F.max("timestamp").alias("timestamp"))
-    kept = latest.orderBy(F.col("timestamp").desc(), F.col("app_name").asc()).limit(apps)
-    return ev.join(F.broadcast(kept), ["app_name", "timestamp"], "left_semi").select(
+    kept = latest.orderBy(F.col("timestamp").desc(), F.col("app_name").asc()).limit(apps).collect()
+    pairs = ev.sparkSession.createDataFrame([(r["app_name"], r["timestamp"]) for r in kept], "app_name string, timestamp timestamp_ntz")
+    times = sorted({r["timestamp"] for r in kept})
+    candidates = ev.filter(F.col("timestamp").isin(times)) if times else ev.limit(0)
+    return candidates.join(F.broadcast(pairs), ["app_name", "timestamp"], "left_semi").select(
         "id", "app_name", "event_name", "org", "timestamp", "event_data", "created_at"
     )
