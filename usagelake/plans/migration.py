@@ -97,11 +97,16 @@ def migration_report_job(spark: SparkSession, root: str) -> DataFrame:
     return migrate.migration_report(_decoded(spark, root), read_events(spark, root))
 
 
-def migration_counts_by_app_job(spark: SparkSession, root: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
-    """Per-app counts of the migration's source and of the table after it."""
-    decoded = _decoded(spark, root)
+def migration_counts_by_app_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-app counts of the migration's source and of the table after it.
+
+    The table after the load is the current table plus the rows the load
+    would add; only their app names matter here, so no ids are assigned.
+    """
+    decoded = _decoded(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     ev = read_events(spark, root)
-    after = ev.unionByName(migrate.migration_rows(decoded, ev, max_id(ev), run_at))
+    added = migrate.new_events(decoded.filter(F.col("status") == F.lit(migrate.OK)), ev)
+    after = ev.select("app_name").unionByName(added.select("app_name"))
     return migrate.counts_by_app(decoded, after)
 
 
