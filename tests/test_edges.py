@@ -273,3 +273,17 @@ def test_batch_ingest_runs_once(spark, tmp_path):
     again, bad_again = ingest_bodies(raw, 100, target, quarantine)
     assert sorted((r.seq, r.id) for r in again.collect()) == [(1, 101), (3, 102)]
     assert bad_again.count() == 1
+
+
+def test_large_pages_take_the_direct_path(spark):
+    from usagelake.operators import feeds as FD
+
+    ev = events(spark, [{"id": i, "timestamp": T0 + dt.timedelta(minutes=i % 7)} for i in range(1, 40)])
+    small = sorted(tuple(r) for r in FD.feed_page(ev, 5, 10).collect())
+    limit = FD.LATE_FETCH_MAX_ROWS
+    try:
+        FD.LATE_FETCH_MAX_ROWS = 1
+        direct = sorted(tuple(r) for r in FD.feed_page(ev, 5, 10).collect())
+    finally:
+        FD.LATE_FETCH_MAX_ROWS = limit
+    assert small == direct and len(small) == 10

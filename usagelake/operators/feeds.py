@@ -22,6 +22,9 @@ FEED_COLUMNS = ["id", "event_name", "app_name", "org", "timestamp", "event_data"
 DETAIL_COLUMNS = ["id", "event_name", "app_name", "org", "timestamp", "event_data", "created_at", "updated_at"]
 RECENT_STRUCT = ["id", "event_name", "org", "timestamp"]
 
+# Largest number of picked ids fetched by an IN filter; larger pages keep whole rows.
+LATE_FETCH_MAX_ROWS = 10_000
+
 
 def newest_first() -> list[Column]:
     return [F.col("timestamp").desc(), F.col("id").desc()]
@@ -71,6 +74,8 @@ def scoped_top_rows(
     statistics skip everything else. Ids are unique, so each picked id is
     exactly one row.
     """
+    if limit * len(scopes) > LATE_FETCH_MAX_ROWS:
+        return _direct_top_rows(ev, scopes, order, limit, columns)
     ranked = None
     for label, condition in scopes.items():
         rows = ev if condition is None else ev.filter(condition)
@@ -85,6 +90,21 @@ def scoped_top_rows(
     return F.broadcast(ranks).join(fetched, "id").select("scope", *columns, "rank")
 
 
+def _direct_top_rows(
+    ev: DataFrame, scopes: dict[str, Column | None], order: list[Column], limit: int, columns: list[str]
+) -> DataFrame:
+    """Top rows carried whole through the top-n; for limits too large to fetch by id."""
+    out = None
+    for label, condition in scopes.items():
+        rows = ev if condition is None else ev.filter(condition)
+        top = rows.orderBy(*order).limit(limit).select(*columns)
+        part = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
+            F.lit(label).alias("scope"), *columns, "rank"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def recent_events(ev: DataFrame, app: str | None = None, n: int = 15) -> DataFrame:
     """The ``n`` newest events, overall or of one app, with ``rank`` 1 = newest."""
     _check_limit(n)
