@@ -62,3 +62,26 @@ def test_kth_smallest(spark, values, data):
     k = data.draw(st.integers(1, len(values)))
     df = spark.createDataFrame([(v,) for v in values], "v long")
     assert kth_smallest(df, "v", k, fanout=4, exact_rows=3) == sorted(values)[k - 1]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from usagelake.plans import dashboard, ingestion, migration
+
+    jobs = [
+        dashboard.statistics_by_app_job,
+        dashboard.events_by_app_sorted_job,
+        dashboard.event_neighbours_job,
+        dashboard.recent_events_by_app_job,
+        ingestion.ingest_http_bodies_job,
+        migration.migrate_recorder_job,
+    ]
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        results = []
+        for n in ("1", "3", "13"):
+            spark.conf.set(key, n)
+            results.append([sorted(map(tuple, job(spark, sf001).collect())) for job in jobs])
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1] == results[2]
