@@ -21,6 +21,7 @@ MODULES = (dashboard, enrichment, history, ingestion, migration, storage)
 
 
 def jobs() -> dict:
+    """Job name (without the ``_job`` suffix) to job function, from every plans module."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -30,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and print or write its result."""
     parser = argparse.ArgumentParser(prog="usagelake", description="Run one usage-analytics job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. statistics_by_app")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")

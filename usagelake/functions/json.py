@@ -94,11 +94,13 @@ def is_json_null(v: Column, path: str) -> Column:
 
 
 def is_number(v: Column, path: str) -> Column:
+    """True when the field is a JSON number (integer, decimal or floating point)."""
     t = type_name(v, path)
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
 def is_boolean(v: Column, path: str) -> Column:
+    """True when the field is a JSON boolean."""
     return type_name(v, path) == "BOOLEAN"
 
 

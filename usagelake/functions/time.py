@@ -36,15 +36,18 @@ def ntz(value: dt.datetime | str) -> Column:
 
 
 def to_ntz(zoned: Column) -> Column:
+    """The wall-clock value of a zoned timestamp in the (UTC) session zone."""
     return zoned.cast("timestamp_ntz")
 
 
 def truncate_millis(ts_ntz: Column) -> Column:
+    """Drop digits below the millisecond (toward the past, also before 1970)."""
     zoned = ts_ntz.cast("timestamp")
     return to_ntz(F.timestamp_millis(F.unix_millis(zoned)))
 
 
 def truncate_seconds(ts_ntz: Column) -> Column:
+    """Drop the fraction of a second."""
     return to_ntz(F.date_trunc("second", ts_ntz))
 
 

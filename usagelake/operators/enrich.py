@@ -80,10 +80,12 @@ def clicked_app_expr(suffixes=X.DEFAULT_HOST_SUFFIXES, dropped_word=X.DEFAULT_DR
 
 
 def with_org(ev: DataFrame) -> DataFrame:
+    """Replace ``org`` with the resolved organisation (see :func:`org_expr`)."""
     return with_payload(ev).withColumn("org", org_expr()).drop(_PAYLOAD)
 
 
 def with_clicked_app(ev: DataFrame) -> DataFrame:
+    """Add ``clicked_app`` (see :func:`clicked_app_expr`)."""
     return with_payload(ev).withColumn("clicked_app", clicked_app_expr()).drop(_PAYLOAD)
 
 
@@ -101,6 +103,7 @@ def url_labels(ev: DataFrame) -> DataFrame:
 
 
 def with_event_title(ev: DataFrame) -> DataFrame:
+    """Add ``title``, the display form of ``event_name``."""
     return ev.withColumn("title", X.title(F.col("event_name")))
 
 
@@ -114,6 +117,7 @@ def local_date_time(ts: Column, zone: str) -> tuple[Column, Column]:
 
 
 def with_local_time(ev: DataFrame, zone: str) -> DataFrame:
+    """Add ``local_date`` (MM/dd) and ``local_time`` (HH:mm) in ``zone``."""
     day, clock = local_date_time(F.col("timestamp"), zone)
     return ev.withColumn("local_date", day).withColumn("local_time", clock)
 
@@ -126,6 +130,7 @@ def with_age(ev: DataFrame, as_of: dt.datetime, zone: str, days: int = 3) -> Dat
 
 
 def context_expr(org: Column, clicked: Column) -> Column:
+    """Organisation and clicked app joined by a middle dot, ``N/A`` when both are missing."""
     return F.when(org.isNull() & clicked.isNull(), F.lit(NOT_AVAILABLE)).otherwise(
         F.concat_ws(CONTEXT_SEPARATOR, org, clicked)
     )

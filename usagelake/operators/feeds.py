@@ -27,6 +27,7 @@ LATE_FETCH_MAX_ROWS = 10_000
 
 
 def newest_first() -> list[Column]:
+    """Event time descending, then id descending."""
     return [F.col("timestamp").desc(), F.col("id").desc()]
 
 

@@ -29,6 +29,7 @@ def app_key(roster: DataFrame) -> Column:
 
 
 def roster_keys(roster: DataFrame) -> DataFrame:
+    """Roster fields plus ``app_key``, the name its events carry."""
     return roster.select("position", "app_id", "name", "icon", app_key(roster).alias("app_key"))
 
 

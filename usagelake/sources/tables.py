@@ -17,6 +17,7 @@ from usagelake.session import configure, scratch_path
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

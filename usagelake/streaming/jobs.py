@@ -39,6 +39,7 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int =
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """The output folder of one micro-batch below ``root``."""
     return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
 
