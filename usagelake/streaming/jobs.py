@@ -51,6 +51,26 @@ def _read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | No
         return None
 
 
+def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The output of the latest batch before ``batch_id`` under ``root``, or None.
+
+    Batches run one after another, so that is normally batch ``batch_id - 1``,
+    read directly; only when it is missing (first batch, or a gap after a
+    failure) are the batch folders listed.
+    """
+    if batch_id > 0:
+        direct = _read_batches(spark, batch_folder(root, batch_id - 1))
+        if direct is not None:
+            return direct
+    listed = _read_batches(spark, root)
+    if listed is None:
+        return None
+    last = listed.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    return listed.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
+
+
 def _start(
     frame: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -108,11 +128,9 @@ def ingest_stream(
         classified = ingest.classify_bodies(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ingest.rejected_bodies(classified).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
-            ids = _read_batches(session, f"{target}/{IDS_FOLDER}")
-            earlier = None
-            if ids is not None:
-                earlier = ids.filter(F.col(BATCH) < batch_id).agg(F.max("max_id")).first()[0]
-            base = max(base_id, int(earlier or 0))
+            earlier = _previous(session, f"{target}/{IDS_FOLDER}", batch_id)
+            given = earlier.agg(F.max("max_id")).first()[0] if earlier is not None else None
+            base = max(base_id, int(given or 0))
             accepted = ingest.assign_ids_by_key(ingest.normalize_bodies(classified), base, "seq")
             accepted = accepted.select(*ingest.INGESTED_COLUMNS)
             accepted.write.mode("overwrite").parquet(batch_folder(target, batch_id))
@@ -258,12 +276,10 @@ def recent_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.select(*feeds.FEED_COLUMNS)
-        previous = _read_batches(session, snapshots)
+        previous = _previous(session, snapshots, batch_id)
         if previous is not None:
-            last = previous.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                kept = previous.filter(F.col(BATCH) == F.lit(last)).select(*feeds.FEED_COLUMNS)
-                rows = kept.unionByName(rows.join(broadcast_if_small(kept.select("id")), "id", "left_anti"))
+            kept = previous.select(*feeds.FEED_COLUMNS)
+            rows = kept.unionByName(rows.join(broadcast_if_small(kept.select("id")), "id", "left_anti"))
         top = feeds.top_n_by(rows, "app_name", n, feeds.FEED_COLUMNS)
         top.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
 
