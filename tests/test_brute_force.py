@@ -401,3 +401,18 @@ def test_org_statistics(spark, name):
         counts[2] += e["event_name"] == "app_opened"
     got = {r.org: [r.total_events, r.events_last_24h, r.total_opens] for r in enrichment.org_statistics_job(spark, root).collect()}
     same(got, want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_session_summary(spark, name):
+    root = folder(name)
+    want: dict = {}
+    for e in R.rows(root, "usage_events"):
+        sid = R.payload(e["event_data"]).get("session_id")
+        if not isinstance(sid, str):
+            continue
+        cur = want.get((sid, e["app_name"]))
+        ts = e["timestamp"]
+        want[(sid, e["app_name"])] = (min(cur[0], ts), max(cur[1], ts), cur[2] + 1) if cur else (ts, ts, 1)
+    got = {(r.session_id, r.app_name): (r.first_event_at, r.last_event_at, r.events) for r in enrichment.session_summary_job(spark, root).collect()}
+    same(got, want)

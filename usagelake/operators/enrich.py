@@ -224,3 +224,25 @@ def org_statistics(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
     resolved = with_payload(ev).withColumn("org", org_expr()).drop(_PAYLOAD)
     return resolved.groupBy("org").agg(*stats.counter_aggs(as_of))
 
+
+def session_summary(ev: DataFrame) -> DataFrame:
+    """Per payload ``session_id`` (a JSON string) and app: first and last event
+    time and the number of events. Rows without a session id are left out.
+
+    A map-side partial aggregate per task keeps a long or busy session to one
+    partial row per task before the shuffle.
+    """
+    session = J.string_value(_payload(), "$.session_id")
+    rows = with_payload(ev).withColumn("session_id", session).filter(F.col("session_id").isNotNull())
+    return rows.groupBy("session_id", "app_name").agg(
+        F.min("timestamp").alias("first_event_at"),
+        F.max("timestamp").alias("last_event_at"),
+        F.count(F.lit(1)).alias("events"),
+    )
+
+
+def hourly_activity(ev: DataFrame, zone: str) -> DataFrame:
+    """Events per app and local hour of day (0-23) in ``zone``, for a usage heatmap."""
+    hour = F.hour(local_wall_clock(F.col("timestamp"), zone))
+    return ev.groupBy("app_name", hour.alias("local_hour")).agg(F.count(F.lit(1)).alias("events"))
+
