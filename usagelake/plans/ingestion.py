@@ -33,15 +33,20 @@ def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) ->
     storage. The classification is kept (memory, spilling to disk) so the
     bodies are parsed once for both outputs. Running the same batch again
     adds nothing: bodies whose ``seq`` already sits in the target or the
-    quarantine are skipped, and numbering continues above ids already given.
+    quarantine are skipped (only the batch's ``seq`` range of those tables is
+    read, which their ``seq``-ordered files let the reader skip to), and
+    numbering continues above ids already given.
     """
     spark = raw.sparkSession
     done_ok, done_bad = _existing(spark, target), _existing(spark, quarantine)
-    if done_ok is not None:
-        raw = raw.join(done_ok.select("seq"), "seq", "left_anti")
-        base_id = max(base_id, int(done_ok.agg(F.max("id")).first()[0] or 0))
-    if done_bad is not None:
-        raw = raw.join(done_bad.select("seq"), "seq", "left_anti")
+    if done_ok is not None or done_bad is not None:
+        lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
+        in_range = F.col("seq").between(lo, hi) if lo is not None else F.lit(False)
+        if done_ok is not None:
+            raw = raw.join(done_ok.filter(in_range).select("seq"), "seq", "left_anti")
+            base_id = max(base_id, int(done_ok.agg(F.max("id")).first()[0] or 0))
+        if done_bad is not None:
+            raw = raw.join(done_bad.filter(in_range).select("seq"), "seq", "left_anti")
     classified = ingest.classify_bodies(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.rejected_bodies(classified).write.mode("append").parquet(quarantine)
