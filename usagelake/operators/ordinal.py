@@ -141,16 +141,21 @@ def id_neighbours(
     )
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, fanout: int = 4096, exact_rows: int = 100_000):
+def kth_smallest(df: DataFrame, column: str, k, fanout: int = 4096, exact_rows: int = 100_000):
     """The k-th smallest value (1-based) of an integer column, or None.
 
-    Each round counts rows per sub-range of the current range (at most
-    ``fanout`` counts reach the driver) and keeps the sub-range holding the
-    k-th value, until it is a single value or small enough to sort.
+    ``k`` is a number, or a function of the number of non-null values (for
+    medians). Each round counts rows per sub-range of the current range (at
+    most ``fanout`` counts reach the driver) and keeps the sub-range holding
+    the k-th value, until it is a single value or small enough to sort.
     """
     c = F.col(column)
     stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    if stats is None or stats["n"] == 0 or k < 1 or k > stats["n"]:
+    if stats is None or stats["n"] == 0:
+        return None
+    if callable(k):
+        k = k(stats["n"])
+    if k < 1 or k > stats["n"]:
         return None
     lo, hi, inside, below = stats["lo"], stats["hi"], stats["n"], 0
     while True:

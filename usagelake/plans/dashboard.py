@@ -172,8 +172,7 @@ FROM usage_events
 
 def lower_median_id(ev: DataFrame) -> int | None:
     """The lower median of all ids: position ceil(N / 2) in id order."""
-    n = ev.select("id").count()
-    return kth_smallest(ev, "id", (n + 1) // 2) if n else None
+    return kth_smallest(ev, "id", lambda n: (n + 1) // 2)
 
 
 def adjacent_event_job(spark: SparkSession, root: str, from_id: int | None = None, apps: tuple[str, ...] = ("", FOCUS_APP)) -> DataFrame:
