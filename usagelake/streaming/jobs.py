@@ -25,6 +25,7 @@ from usagelake.session import configure
 
 BATCH = "batch_id"
 IDS_FOLDER = "_ids"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -79,27 +80,37 @@ def _start(
     name: str | None,
     mode: str = "append",
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query.
 
-    A stateful query keeps the number of state partitions it was first
-    started with (recorded in its checkpoint); ``state_partitions`` sets that
-    number for a new query without changing the session for other work.
+    A stateful query keeps the number of state partitions and the state
+    store it was first started with (recorded in its checkpoint);
+    ``state_partitions`` and ``rocksdb_state`` choose them for a new query
+    without changing the session for other work. RocksDB keeps large state
+    on local disk instead of the executor heap.
     """
     writer = frame.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
+    settings = {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     spark = frame.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def ingest_stream(
@@ -169,18 +180,23 @@ def fan_out_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
+    rocksdb_state: bool = True,
 ) -> dict[str, StreamingQuery]:
     """Deliver every bus message to several sinks, each as its own query.
 
     ``sinks`` maps a name to ``(handler, checkpoint)``. Each sink has its own
     checkpoint and its own de-duplication state on ``seq``, so one failing
     sink neither stops the others nor loses rows: after a restart it resumes
-    from its own checkpoint and catches up.
+    from its own checkpoint and catches up. The de-duplication state holds
+    every seen ``seq`` (no watermark, so nothing is dropped for lateness) and
+    lives in RocksDB by default.
     """
     queries = {}
     for name, (handler, checkpoint) in sinks.items():
         frame = read_stream(spark, source, S.BUS_MESSAGES, files_per_batch).dropDuplicates(["seq"])
-        queries[name] = _start(frame, handler, checkpoint, available_now, None, state_partitions=state_partitions)
+        queries[name] = _start(
+            frame, handler, checkpoint, available_now, None, state_partitions=state_partitions, rocksdb_state=rocksdb_state
+        )
     return queries
 
 
