@@ -49,3 +49,35 @@ def test_statistics_keep_totals_when_read_later(spark, tmp_path):
     later = {r.scope: tuple(r)[2:] for r in jobs.read_statistics(spark, snaps, streamed, T0 + dt.timedelta(days=3)).collect()}
     assert now["all"] == (2, 2, 1) and later["all"] == (2, 0, 1)
     assert streamed.filter(F.col("id") == 2).count() == 1
+
+
+def forget_last_commit(checkpoint):
+    """Make the next start replay the last batch, as after a crash before its commit."""
+    import os
+
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    landing, target, quarantine, ck = (str(tmp_path / n) for n in ("landing", "target", "quarantine", "ck"))
+    land(spark, [(1, '{"app_name": "a"}', RECEIVED)], S.RAW_BODIES, landing)
+    land(spark, [(2, '{"app_name": "b"}', RECEIVED), (3, "42", RECEIVED)], S.RAW_BODIES, landing)
+    jobs.ingest_stream(spark, landing, target, quarantine, ck, base_id=0).awaitTermination()
+    before = sorted(tuple(r) for r in jobs.read_ingested(spark, target).collect())
+    forget_last_commit(ck)
+    jobs.ingest_stream(spark, landing, target, quarantine, ck, base_id=0).awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_ingested(spark, target).collect()) == before
+    assert [r.id for r in sorted(jobs.read_ingested(spark, target).collect())] == [1, 2]
+
+    landing2, snaps, ck2 = (str(tmp_path / n) for n in ("landing2", "snaps", "ck2"))
+    events(spark, [{"id": 1, "timestamp": T0}]).write.parquet(landing2)
+    events(spark, [{"id": 2, "timestamp": T0 + dt.timedelta(hours=1)}]).write.mode("append").parquet(landing2)
+    jobs.recent_stream(spark, landing2, snaps, ck2, n=5).awaitTermination()
+    forget_last_commit(ck2)
+    jobs.recent_stream(spark, landing2, snaps, ck2, n=5).awaitTermination()
+    assert [r.id for r in jobs.read_recent(spark, snaps).orderBy("rank").collect()] == [2, 1]
