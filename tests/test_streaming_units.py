@@ -81,3 +81,15 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     forget_last_commit(ck2)
     jobs.recent_stream(spark, landing2, snaps, ck2, n=5).awaitTermination()
     assert [r.id for r in jobs.read_recent(spark, snaps).orderBy("rank").collect()] == [2, 1]
+
+
+def test_replayed_statistics_do_not_double_count(spark, tmp_path):
+    landing, snaps, ck = (str(tmp_path / n) for n in ("landing", "snaps", "ck"))
+    events(spark, [{"id": 1, "event_name": "app_opened"}]).write.parquet(landing)
+    events(spark, [{"id": 2}, {"id": 3}]).write.mode("append").parquet(landing)
+    jobs.statistics_stream(spark, landing, snaps, ck, state_partitions=2).awaitTermination()
+    forget_last_commit(ck)
+    jobs.statistics_stream(spark, landing, snaps, ck, state_partitions=2).awaitTermination()
+    streamed = spark.read.schema(S.EVENTS).parquet(landing)
+    overall = [tuple(r)[2:] for r in jobs.read_statistics(spark, snaps, streamed, T0).collect() if r.scope == "all"]
+    assert overall == [(3, 3, 1)]
