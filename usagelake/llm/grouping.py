@@ -29,6 +29,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def matching_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text`` of the documents whose ``doc_id`` is in ``wanted``, with the columns of ``wanted``.
+
+    Where Spark shuffles the texts for this join, a Bloom filter of the wanted
+    ids first drops the other texts at the scan. Spark does so by itself for
+    scans over 10 GB; the session is set to do it at any size. For Spark to
+    consider it, ``wanted`` must be a stored table with a condition.
+    """
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1b")
+    return docs.select(docs["doc_id"], docs["text"]).join(wanted, "doc_id")
+
+
 def list_parts(length: Column, row_id: Column, block: int) -> Column:
     """The parts of its list that a row goes to, as an array of numbers.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelake.llm.components import connected_components
-from usagelake.llm.grouping import list_parts, map_groups, stored
+from usagelake.llm.grouping import list_parts, map_groups, matching_texts, stored
 from usagelake.llm.textblock import WHITE_SPACE, mix, shingle_hashes, text_blocks
 
 SKETCH = 48
@@ -193,7 +193,7 @@ def near_document_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     sizes = families.groupBy("component").agg(F.count("*").alias("length"))
     members = families.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", F.explode(list_parts(F.col("length"), F.col("node"), FAMILY_BLOCK)).alias("part"))
-    texts = docs.select(docs["doc_id"], docs["text"]).join(members, "doc_id")
+    texts = matching_texts(docs, stored(members, "family-members").where("part >= 0"))
     groups = connected_components(map_groups(texts, ["component", "part"], _confirm(words, percent), "a bigint, b bigint"))
 
     labelled = stored(classes.join(groups, classes["rep"] == groups["node"], "left").select(*equal, F.coalesce("component", "rep").alias("component_id")), "document-groups")
