@@ -143,6 +143,7 @@ def iso_instant(text: str):
 
 
 def live_time(value, received_at):
+    received_at = received_at.replace(microsecond=received_at.microsecond // 1000 * 1000)
     if isinstance(value, bool) or value is None:
         return received_at
     if isinstance(value, (int, float)):

@@ -47,7 +47,7 @@ def test_body_classification(spark):
     reasons = [out[i + 1].reason for i in range(len(texts))]
     assert reasons == ["invalid_json", "not_object", "not_object", "not_object", None, None, "not_object",
                        "invalid_json", "invalid_json", "invalid_json", "invalid_json", None, None, "too_long", None]
-    assert (out[5].app_name, out[5].event_name, out[5].timestamp) == ("unknown", "unknown", RECEIVED)
+    assert (out[5].app_name, out[5].event_name, out[5].timestamp) == ("unknown", "unknown", RECEIVED.replace(microsecond=123000))
     assert (out[6].app_name, out[6].event_name) == ("unknown", "unknown")
     assert json.loads(out[15].event_data) == {"a": 2}
 
@@ -64,7 +64,7 @@ def test_live_fields(spark):
     assert (out[1].app_name, out[1].org) == ("", "7")
     assert out[2].timestamp == dt.datetime(2024, 1, 1)
     for seq in (3, 4, 5, 6, 7, 9, 10):
-        assert out[seq].timestamp == RECEIVED, texts[seq - 1]
+        assert out[seq].timestamp == RECEIVED.replace(microsecond=123000), texts[seq - 1]
     assert out[8].timestamp == dt.datetime(2024, 1, 5, 8, 0, 0, 500000)
     assert out[11].timestamp == dt.datetime(2024, 1, 5, 10)
     assert out[12].timestamp == dt.datetime(2024, 1, 5, 10, 0, 0, 123000)
@@ -275,15 +275,21 @@ def test_batch_ingest_runs_once(spark, tmp_path):
     assert bad_again.count() == 1
 
 
-def test_large_pages_take_the_direct_path(spark):
-    from usagelake.operators import feeds as FD
+def test_of_rules_with_one_alias_the_lower_priority_applies(spark):
+    ev = events(spark, [{"id": 1, "app_name": "old", "event_data": "{}"}, {"id": 2, "app_name": "other", "event_data": "{}"}])
+    rules = spark.createDataFrame([(2, "old", "late", False), (1, "old", "early", False)], "priority int, alias string, canonical string, label_from_payload boolean")
+    assert sorted((r.id, r.app_name) for r in repair.canonicalize_app_names(ev, rules).collect()) == [(1, "early"), (2, "other")]
 
-    ev = events(spark, [{"id": i, "timestamp": T0 + dt.timedelta(minutes=i % 7)} for i in range(1, 40)])
-    small = sorted(tuple(r) for r in FD.feed_page(ev, 5, 10).collect())
-    limit = FD.LATE_FETCH_MAX_ROWS
-    try:
-        FD.LATE_FETCH_MAX_ROWS = 1
-        direct = sorted(tuple(r) for r in FD.feed_page(ev, 5, 10).collect())
-    finally:
-        FD.LATE_FETCH_MAX_ROWS = limit
-    assert small == direct and len(small) == 10
+
+def test_loading_both_feeds_twice_adds_each_row_once(spark, tmp_path):
+    from usagelake.plans.ingestion import load_feeds
+
+    table, ledger, quarantine = (str(tmp_path / n) for n in ("table", "ledger", "quarantine"))
+    events(spark, [{"id": 7}]).write.parquet(table)
+    raw = bodies(spark, ['{"app_name": "a"}', "{bad", '{"app_name": "b"}'])
+    bus = spark.createDataFrame([(5, "app_usage_event", '{"app_name": "c"}', T0), (6, "app_usage_event", '{"app_name": null}', T0)], S.BUS_MESSAGES)
+    for _ in range(2):
+        loaded = load_feeds(table, raw, bus, ledger, quarantine)
+        assert loaded.schema == S.EVENTS
+        assert sorted((r.id, r.app_name) for r in loaded.filter("id > 7").collect()) == [(8, "a"), (9, "b"), (10, "c")]
+        assert loaded.count() == 4 and spark.read.parquet(quarantine).count() == 2

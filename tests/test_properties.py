@@ -61,7 +61,7 @@ def test_global_ordinal_is_a_total_ranking(spark, rows):
 def test_kth_smallest(spark, values, data):
     k = data.draw(st.integers(1, len(values)))
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    assert kth_smallest(df, "v", k, fanout=4, exact_rows=3) == sorted(values)[k - 1]
+    assert kth_smallest(df, "v", k, fanout=4) == sorted(values)[k - 1]
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

@@ -7,7 +7,7 @@ from pyspark.sql.utils import AnalysisException
 
 from usagelake import schema as S
 from usagelake.session import scratch_path, scratch_root
-from usagelake.sources.tables import read_events, read_table, spread, table_path, write_snapshot
+from usagelake.sources.tables import read_events, read_table, table_path, write_snapshot
 
 
 def test_readers_apply_fixed_schemas(spark, sf001):
@@ -28,14 +28,3 @@ def test_snapshot_is_a_new_folder_read_back(spark, sf001):
 def test_scratch_paths_are_unique_and_below_the_root(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(scratch_root(spark))
-
-
-def test_spread_only_widens_narrow_inputs(spark, sf001):
-    ev = read_events(spark, sf001)
-    cores = spark.sparkContext.defaultParallelism
-    if ev.rdd.getNumPartitions() < cores:
-        assert spread(ev).rdd.getNumPartitions() == cores
-    else:
-        assert spread(ev) is ev
-    wide = ev.repartition(cores * 2)
-    assert spread(wide) is wide

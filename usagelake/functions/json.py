@@ -24,23 +24,22 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def single_value(text: Column) -> Column:
-    """True when nothing but white space follows the first JSON value of ``text``.
-
-    ``try_parse_json`` ignores text after the first complete value, so two
-    bracketed copies are counted as arrays: ``[text]`` must hold one element
-    and ``[text,0]`` two. Characters after the value either break the array,
-    add elements, or close it early, and one of the two counts then differs.
-    The text itself may still be invalid; pair this with a parse.
+def _framed(text: Column) -> tuple[Column, Column]:
+    """The document as a variant, and whether nothing but white space follows its first value.
+
+    ``try_parse_json`` ignores text after the first complete value. The text is
+    therefore parsed as the first element of an array whose second one is the
+    text's own hash: anything after the value breaks the array or moves the hash.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(frame, "$[1]", "string") == mark) & F.try_variant_get(frame, "$[2]", "variant").isNull()
+    return F.try_variant_get(frame, "$[0]", "variant"), F.coalesce(alone, F.lit(False))
 
 
 def is_strict_document(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value, white space around it allowed."""
-    return F.coalesce(parse(text).isNotNull() & single_value(text), F.lit(False))
+    return _framed(text)[1]
 
 
 def starts_object(text: Column) -> Column:
@@ -55,7 +54,8 @@ def starts_array(text: Column) -> Column:
 
 def strict_parse(text: Column) -> Column:
     """The document as a variant when it is exactly one JSON value, else NULL."""
-    return F.when(single_value(text), parse(text))
+    document, alone = _framed(text)
+    return F.when(alone, document)
 
 
 def object_payload(text: Column) -> Column:
@@ -64,7 +64,8 @@ def object_payload(text: Column) -> Column:
     A NULL payload behaves like ``{}`` under every accessor below: all paths
     are missing.
     """
-    return F.when(starts_object(text) & single_value(text), parse(text))
+    document, alone = _framed(text)
+    return F.when(starts_object(text) & alone, document)
 
 
 def value(v: Column, path: str) -> Column:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 # Largest magnitude of a JavaScript Date, in milliseconds from the epoch.
 MAX_DATE_MILLIS = 8.64e15
 
-_ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A full date, then optionally a time to the minute or second and an offset.
+_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 _MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=\z|Z|[+-][0-9])"
 
 
@@ -59,7 +60,7 @@ def iso_instant(text: Column) -> Column:
     get ``:00`` seconds.
     """
     fixed = F.regexp_replace(text, _MINUTES_ONLY, "$1:00")
-    zoned = F.when(text.rlike(_ISO_DATE_PREFIX), fixed.try_cast("timestamp"))
+    zoned = F.when(text.rlike(_ISO_TEXT), fixed.try_cast("timestamp"))
     return truncate_millis(to_ntz(zoned))
 
 
@@ -95,7 +96,7 @@ def wall_clock_text(text: Column) -> Column:
     Requires a full date first, so bare times do not land on today.
     """
     cleaned = F.replace(F.replace(text, F.lit("Z"), F.lit("")), F.lit("T"), F.lit(" "))
-    return F.when(cleaned.rlike(_ISO_DATE_PREFIX), cleaned.try_cast("timestamp_ntz"))
+    return F.when(cleaned.rlike(_ISO_TEXT), cleaned.try_cast("timestamp_ntz"))
 
 
 def local_wall_clock(ts_ntz: Column, zone: str) -> Column:

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from usagelake import schema as S
 from usagelake.functions.time import ntz
 from usagelake.operators.ordinal import global_ordinal, id_neighbours, rank_small
+from usagelake.sources.tables import write_snapshot
 
 FEED_COLUMNS = ["id", "event_name", "app_name", "org", "timestamp", "event_data", "created_at"]
 DETAIL_COLUMNS = ["id", "event_name", "app_name", "org", "timestamp", "event_data", "created_at", "updated_at"]
 RECENT_STRUCT = ["id", "event_name", "org", "timestamp"]
 
-# Largest number of picked ids fetched by an IN filter; larger pages keep whole rows.
-LATE_FETCH_MAX_ROWS = 10_000
-
 
 def newest_first() -> list[Column]:
     """Event time descending, then id descending."""
@@ -69,41 +67,21 @@ def scoped_top_rows(
     ``None`` for all rows), with ``scope`` and ``rank``.
 
     The top-n runs over ``id`` and the ordering columns only, so the wide
-    payload column is not read for every row; all scopes are ranked in one
-    job. The winning ids (at most ``limit`` per scope) are then fetched in one
-    scan whose ``IN`` filter reaches the Parquet reader, where row-group
-    statistics skip everything else. Ids are unique, so each picked id is
-    exactly one row.
+    payload column is not read for every row. The winners are stored, and
+    their full rows are fetched by id from the range of the first ordering
+    column that they span, which lets the Parquet reader skip other row groups.
     """
-    if limit * len(scopes) > LATE_FETCH_MAX_ROWS:
-        return _direct_top_rows(ev, scopes, order, limit, columns)
     ranked = None
     for label, condition in scopes.items():
         rows = ev if condition is None else ev.filter(condition)
         narrow = rows.select("id", *[c for c in order_columns if c != "id"]).orderBy(*order).limit(limit)
-        part = rank_small(narrow, order).select(F.lit(label).alias("scope"), "id", "rank")
+        part = rank_small(narrow, order).select(F.lit(label).alias("scope"), "id", "rank", F.col(order_columns[0]).alias("_first"))
         ranked = part if ranked is None else ranked.unionByName(part)
-    picked = ranked.collect()
-    ranks = ev.sparkSession.createDataFrame(
-        [(r["scope"], r["id"], r["rank"]) for r in picked], "scope string, id long, rank int"
-    )
-    fetched = ev.filter(F.col("id").isin(sorted({r["id"] for r in picked}))).select(*columns)
-    return F.broadcast(ranks).join(fetched, "id").select("scope", *columns, "rank")
-
-
-def _direct_top_rows(
-    ev: DataFrame, scopes: dict[str, Column | None], order: list[Column], limit: int, columns: list[str]
-) -> DataFrame:
-    """Top rows carried whole through the top-n; for limits too large to fetch by id."""
-    out = None
-    for label, condition in scopes.items():
-        rows = ev if condition is None else ev.filter(condition)
-        top = rows.orderBy(*order).limit(limit).select(*columns)
-        part = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
-            F.lit(label).alias("scope"), *columns, "rank"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    winners = write_snapshot(ranked, name="feed_winners")
+    low, high, unset = winners.agg(F.min("_first"), F.max("_first"), F.count_if(F.col("_first").isNull())).first()
+    first = F.col(order_columns[0])
+    spanned = first.isNull() if low is None else first.between(F.lit(low), F.lit(high)) | (first.isNull() if unset else F.lit(False))
+    return winners.drop("_first").join(ev.filter(spanned).select(*columns), "id").select("scope", *columns, "rank")
 
 
 def recent_events(ev: DataFrame, app: str | None = None, n: int = 15) -> DataFrame:

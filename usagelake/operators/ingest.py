@@ -51,7 +51,7 @@ def _live_fields(doc: Column, received_at: Column) -> list[Column]:
         F.coalesce(J.text(doc, "$.event_name"), F.lit(UNKNOWN)).alias("event_name"),
         F.coalesce(J.text(doc, "$.app_name"), F.lit(UNKNOWN)).alias("app_name"),
         J.text(doc, "$.org").alias("org"),
-        F.coalesce(text, number, received_at).alias("timestamp"),
+        F.coalesce(text, number, TM.truncate_millis(received_at)).alias("timestamp"),
         J.to_text(doc).alias("event_data"),
     ]
 
@@ -66,7 +66,7 @@ def classify_bodies(raw: DataFrame) -> DataFrame:
     arrays pass the object test and become ``unknown`` events.
     """
     body = F.col("body")
-    parsed = raw.withColumn("_doc", F.when(J.single_value(body), J.parse(body)))
+    parsed = raw.withColumn("_doc", J.strict_parse(body))
     valid = F.col("_doc").isNotNull()
     shaped = J.starts_object(body) | J.starts_array(body)
     parsed = parsed.select("*", *_live_fields(F.col("_doc"), F.col("received_at")))
@@ -151,6 +151,12 @@ def normalize_bus_messages(bus: DataFrame, event_type: str = USAGE_EVENT_TYPE) -
     )
 
 
+def refuse_long_texts(rows: DataFrame) -> DataFrame:
+    """Set ``reason`` to ``too_long`` where a name or org does not fit the event table."""
+    long = _too_long(F.col("app_name"), F.col("event_name"), F.col("org"))
+    return rows.withColumn("reason", F.coalesce("reason", F.when(long, F.lit(TOO_LONG))))
+
+
 def _falsy_to_null(doc: Column, path: str) -> Column:
     """Field text, NULL when missing, JSON null, "", false, 0, [] or {}."""
     kind = J.type_name(doc, path)

@@ -36,7 +36,7 @@ def write_clustered(ev: DataFrame, path: str, partitions: int | None = None) ->
     """Write the table partitioned by ``event_date`` (UTC date of ``timestamp``),
     rows ordered by app then time inside each date, and read it back.
 
-    A range partitioning on (date, app, time) spreads a busy app or day over
+    A range partitioning on (date, app, time, id) spreads a busy app, day or moment over
     several tasks and gives every file a narrow, non-overlapping key range, so
     Parquet row-group statistics let app and time filters skip data, and date
     filters prune whole folders. A bloom filter on ``app_name`` helps point
@@ -44,7 +44,7 @@ def write_clustered(ev: DataFrame, path: str, partitions: int | None = None) ->
     """
     spark = ev.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["event_date", "app_name", "timestamp"]
+    keys = ["event_date", "app_name", "timestamp", "id"]
     dated = ev.withColumn("event_date", F.to_date(F.col("timestamp")))
     (
         dated.repartitionByRange(n, *keys)

@@ -23,7 +23,7 @@ from usagelake.functions import json as J
 from usagelake.functions import time as TM
 from usagelake.operators import feeds
 from usagelake.operators.ingest import MAX_TEXT, UNKNOWN, USAGE_EVENT_TYPE, assign_ids
-from usagelake.operators.ordinal import broadcast_if_small, rank_small
+from usagelake.operators.ordinal import rank_small
 from usagelake.operators.stats import DAY, OPEN_EVENT
 
 OK = "ok"
@@ -39,7 +39,7 @@ DECODED_COLUMNS = ["event_id", "status", "event_name", "app_name", "org", "times
 
 def typed_events(events: DataFrame, types: DataFrame, event_type: str = USAGE_EVENT_TYPE) -> DataFrame:
     """Legacy events of one type name (a broadcast semi join on the type id)."""
-    wanted = broadcast_if_small(types.filter(F.col("event_type") == F.lit(event_type)).select("event_type_id"))
+    wanted = types.filter(F.col("event_type") == F.lit(event_type)).select("event_type_id")
     return events.join(wanted, "event_type_id", "left_semi")
 
 
@@ -179,11 +179,11 @@ def counts_by_app(decoded: DataFrame, migrated: DataFrame) -> DataFrame:
 
 def _alias_groups(aliases: DataFrame) -> DataFrame:
     pairs = aliases.select("alias", "app_id").distinct()
-    return broadcast_if_small(pairs.groupBy("alias").agg(F.array_sort(F.collect_set("app_id")).alias("_app_ids")))
+    return pairs.groupBy("alias").agg(F.array_sort(F.collect_set("app_id")).alias("_app_ids"))
 
 
 def _app_ids(aliases: DataFrame) -> DataFrame:
-    return broadcast_if_small(aliases.select("app_id").distinct())
+    return aliases.select("app_id").distinct()
 
 
 def payload_statistics(data: DataFrame, aliases: DataFrame, as_of: dt.datetime, window: dt.timedelta = DAY, open_event: str = OPEN_EVENT) -> DataFrame:

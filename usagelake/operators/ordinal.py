@@ -11,7 +11,6 @@ These helpers give the same answers without that bottleneck:
   id buckets and patches bucket edges from a per-bucket summary;
 * :func:`kth_smallest` finds an exact order statistic by narrowing a range
   with bounded histograms instead of sorting everything;
-* :func:`broadcast_if_small` broadcasts only tables whose size was checked.
 """
 
 from __future__ import annotations
@@ -23,24 +22,10 @@ from pyspark.sql import functions as F
 
 from usagelake.session import scratch_path
 
-# Largest number of rows a dimension table may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
 # Ids per bucket for neighbour windows; a bucket never holds more rows.
 DEFAULT_ID_BUCKET = 1 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables get no hint,
-    and the planner (with adaptive execution) picks a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def rank_small(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Row numbers over a result already limited to a handful of rows.
 
@@ -141,13 +126,13 @@ def id_neighbours(
     )
 
 
-def kth_smallest(df: DataFrame, column: str, k, fanout: int = 4096, exact_rows: int = 100_000):
+def kth_smallest(df: DataFrame, column: str, k, fanout: int = 4096):
     """The k-th smallest value (1-based) of an integer column, or None.
 
     ``k`` is a number, or a function of the number of non-null values (for
     medians). Each round counts rows per sub-range of the current range (at
     most ``fanout`` counts reach the driver) and keeps the sub-range holding
-    the k-th value, until it is a single value or small enough to sort.
+    the k-th value, until it is a single value.
     """
     c = F.col(column)
     stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
@@ -157,14 +142,11 @@ def kth_smallest(df: DataFrame, column: str, k, fanout: int = 4096, exact_rows:
         k = k(stats["n"])
     if k < 1 or k > stats["n"]:
         return None
-    lo, hi, inside, below = stats["lo"], stats["hi"], stats["n"], 0
+    lo, hi, below = stats["lo"], stats["hi"], 0
     while True:
         if lo == hi:
             return lo
         scope = df.filter(c.between(lo, hi))
-        if inside <= exact_rows:
-            row = scope.select(c).orderBy(c).offset(k - below - 1).limit(1).first()
-            return row[0]
         width = max(1, math.ceil((hi - lo + 1) / fanout))
         counts = (
             scope.groupBy(F.floor((c - F.lit(lo)) / F.lit(width)).cast("long").alias("b"))
@@ -175,6 +157,5 @@ def kth_smallest(df: DataFrame, column: str, k, fanout: int = 4096, exact_rows:
         for row in counts:
             if below + row["n"] >= k:
                 lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
-                inside = row["n"]
                 break
             below += row["n"]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from usagelake import schema as S
 from usagelake.functions import json as J
 from usagelake.functions.time import ntz, wall_clock_text
-from usagelake.operators.ordinal import broadcast_if_small
 
 CLICK_EVENT = "app_clicked"
 EPOCH = dt.datetime(1970, 1, 1)
@@ -59,7 +58,8 @@ def _first_nonempty(*texts: Column) -> Column:
 
 def _name_matches(ev: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach the winning rename rule per row (lower priority wins) and the inputs of the new label."""
-    small = broadcast_if_small(rules)
+    best = F.min_by(F.struct("priority", "canonical", "label_from_payload"), "priority")
+    small = rules.groupBy("alias").agg(best.alias("rule")).select("alias", "rule.*")
     by_col = small.select(
         F.col("alias").alias("_c_alias"),
         F.col("priority").alias("_c_pri"),

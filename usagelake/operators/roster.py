@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from usagelake import schema as S
 from usagelake.functions.time import ntz
 from usagelake.operators import feeds, stats
-from usagelake.operators.ordinal import broadcast_if_small
 
 EPOCH = dt.datetime(1970, 1, 1)
 SORT_MODES = ("recent", "24h", "events", "opens", "alphabetical", "manual")
@@ -34,9 +33,9 @@ def roster_keys(roster: DataFrame) -> DataFrame:
 
 
 def _roster_events(ev: DataFrame, keys: DataFrame) -> DataFrame:
-    """Only events whose name is some roster key; the key list is broadcast."""
+    """Only events whose name is some roster key."""
     names = keys.select(F.col("app_key").alias("app_name")).distinct()
-    return ev.join(F.broadcast(names), "app_name", "left_semi")
+    return ev.join(names, "app_name", "left_semi")
 
 
 def app_cards(ev: DataFrame, roster: DataFrame, as_of: dt.datetime, n: int = 15) -> DataFrame:
@@ -45,7 +44,7 @@ def app_cards(ev: DataFrame, roster: DataFrame, as_of: dt.datetime, n: int = 15)
     Idle apps get zeros and an empty list; apps missing from the roster get no
     card. Aliases are not merged.
     """
-    keys = roster_keys(broadcast_if_small(roster))
+    keys = roster_keys(roster)
     rows = _roster_events(ev, keys)
     counters = stats.statistics_by_app(rows, as_of)
     recent = feeds.recent_lists_by_app(rows, n)
@@ -71,7 +70,7 @@ def assemble_cards(keys: DataFrame, counters: DataFrame, recent: DataFrame) -> D
 
 def last_activity(ev: DataFrame, roster: DataFrame) -> DataFrame:
     """Newest event time of every roster app; the epoch when it has no rows."""
-    keys = roster_keys(broadcast_if_small(roster))
+    keys = roster_keys(roster)
     newest = _roster_events(ev, keys).groupBy("app_name").agg(F.max("timestamp").alias("last_event_at"))
     return keys.join(newest.withColumnRenamed("app_name", "app_key"), "app_key", "left").select(
         "position", "app_id", "app_key", F.coalesce("last_event_at", ntz(EPOCH)).alias("last_event_at")
@@ -121,7 +120,7 @@ def display_names(ev: DataFrame, roster: DataFrame) -> DataFrame:
     match keys are exploded from the roster, reduced to the smallest position
     per key and broadcast, so each event meets at most one entry.
     """
-    small = broadcast_if_small(roster)
+    small = roster
     candidates = F.concat(
         F.array(small["app_name"]),
         F.coalesce(small["extra_aliases"], F.array().cast("array<string>")),
@@ -133,7 +132,7 @@ def display_names(ev: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.min_by("name", "position").alias("_display"))
     )
-    joined = ev.join(F.broadcast(keys), ev["app_name"] == keys["key"], "left")
+    joined = ev.join(keys, ev["app_name"] == keys["key"], "left")
     name = F.col("app_name")
     display = F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_APP)).otherwise(F.coalesce("_display", name))
     return joined.withColumn("display_name", display).drop("key", "_display")
@@ -141,6 +140,6 @@ def display_names(ev: DataFrame, roster: DataFrame) -> DataFrame:
 
 def short_names(ev: DataFrame, labels: DataFrame) -> DataFrame:
     """The short label of the exact app name, else the app name itself."""
-    small = broadcast_if_small(labels).select(F.col("app_name").alias("_label_app"), F.col("short_name").alias("_short"))
+    small = labels.select(F.col("app_name").alias("_label_app"), F.col("short_name").alias("_short"))
     joined = ev.join(small, ev["app_name"] == small["_label_app"], "left")
     return joined.withColumn("short_name", F.coalesce("_short", "app_name")).drop("_label_app", "_short")

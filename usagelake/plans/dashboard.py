@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelake.operators import feeds, roster, stats
-from usagelake.operators.ordinal import broadcast_if_small, kth_smallest
+from usagelake.operators.ordinal import kth_smallest
 from usagelake.plans.defaults import AS_OF, FOCUS_APP, RECENT_N
 from usagelake.sources.tables import read_events, read_table
 
@@ -345,11 +345,11 @@ def dashboard_snapshot_job(spark: SparkSession, root: str, as_of: dt.datetime =
     """
     ev = read_events(spark, root).select("id", "event_name", "app_name", "org", "timestamp")
     ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
-    ros = broadcast_if_small(read_table(spark, root, "app_roster"))
+    ros = read_table(spark, root, "app_roster")
     keys = roster.roster_keys(ros)
     per_app = stats.statistics_by_app(ev, as_of)
     totals = per_app.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"all_{c}") for c in stats.COUNTERS])
-    on_roster = ev.join(F.broadcast(keys.select(F.col("app_key").alias("app_name")).distinct()), "app_name", "left_semi")
+    on_roster = ev.join(keys.select(F.col("app_key").alias("app_name")).distinct(), "app_name", "left_semi")
     cards = roster.assemble_cards(keys, per_app, feeds.recent_lists_by_app(on_roster, n))
     ranked = roster.rank_cards(roster.cards_with_activity(cards), modes=("recent",)).drop("mode", "last_event_at")
     overall = totals.first()

@@ -12,7 +12,8 @@ from usagelake import schema as S
 from usagelake.functions import json as J
 from usagelake.operators import repair
 from usagelake.plans.defaults import EARLY_CUTOFF, PORTAL_APP, PORTAL_URL_PATTERN
-from usagelake.sources.tables import read_events, read_table, spread, write_snapshot
+from usagelake.session import scratch_path
+from usagelake.sources.tables import read_events, read_table, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -24,42 +25,43 @@ KEPT_ORG = "NWR-01"
 def patch_payload_job(spark: SparkSession, root: str, event_name: str = PATCH_EVENT) -> DataFrame:
     """Mark matching events reviewed and clear their payload org (set to JSON null)."""
     patch = {"reviewed": J.json_literal(True), "org": J.json_literal(None)}
-    return repair.patch_payload(spread(read_events(spark, root)), F.col("event_name") == F.lit(event_name), patch)
+    return repair.patch_payload(read_events(spark, root), F.col("event_name") == F.lit(event_name), patch)
 
 
 def canonicalize_app_names_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rename alias spellings by the rename rules and publish the result as a snapshot."""
-    fixed = repair.canonicalize_app_names(spread(read_events(spark, root)), read_table(spark, root, "rename_rules"))
+    fixed = repair.canonicalize_app_names(read_events(spark, root), read_table(spark, root, "rename_rules"))
     return write_snapshot(fixed, out, "canonical_names", S.EVENTS)
 
 
 def preview_name_repair_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows the name repair would change."""
-    return repair.preview_name_repair(spread(read_events(spark, root)), read_table(spark, root, "rename_rules"))
+    return repair.preview_name_repair(read_events(spark, root), read_table(spark, root, "rename_rules"))
 
 
 def reattribute_portal_clicks_job(
     spark: SparkSession, root: str, emitter: str = PORTAL_APP, pattern: str = PORTAL_URL_PATTERN, out: str | None = None
 ) -> DataFrame:
     """File portal clicks under the portal again and publish the result as a snapshot."""
-    fixed = repair.reattribute_clicks(spread(read_events(spark, root)), emitter, pattern)
+    fixed = repair.reattribute_clicks(read_events(spark, root), emitter, pattern)
     return write_snapshot(fixed, out, "portal_clicks", S.EVENTS)
 
 
 def audited_timestamp_repair(
-    ev: DataFrame, cutoff: dt.datetime, out: str | None = None, preview_rows: int = 20, audit_source: DataFrame | None = None
+    ev: DataFrame, cutoff: dt.datetime, out: str | None = None, preview: str | None = None, audit_source: DataFrame | None = None
 ) -> tuple[DataFrame, list]:
     """Audit, preview, repair, publish and audit again.
 
-    Returns the published table and the two audit rows. The preview sample is
-    logged for the operator. ``audit_source`` may name a cheaper table with
+    Returns the published table and the two audit rows. All affected rows are
+    first written to the table ``preview`` (by default below the scratch root). ``audit_source`` may name a cheaper table with
     the same timestamps and payload times as ``ev`` (the input of repairs
     that leave both alone) for the audit and preview before the repair.
     """
     source = ev if audit_source is None else audit_source
     before = repair.audit_timestamps(source, cutoff, "before").first()
-    sample = repair.preview_timestamp_repair(source, cutoff).orderBy("id").limit(preview_rows).collect()
-    log.info("timestamp repair: %s early rows before; sample %s", before["records"], sample)
+    preview = preview or scratch_path(ev.sparkSession, "timestamp_preview")
+    repair.preview_timestamp_repair(source, cutoff).write.parquet(preview)
+    log.info("timestamp repair: %s early rows before; preview in %s", before["records"], preview)
     published = write_snapshot(repair.repair_timestamps(ev, cutoff), out, "timestamps", S.EVENTS)
     after = repair.audit_timestamps(published, cutoff, "after").first()
     log.info("timestamp repair: %s early rows after", after["records"])
@@ -117,7 +119,7 @@ def repair_history_job(
     out: str | None = None,
 ) -> DataFrame:
     """App names, then portal clicks, then timestamps; audited and published once."""
-    ev = spread(read_events(spark, root))
+    ev = read_events(spark, root)
     names = repair.canonicalize_app_names(ev, read_table(spark, root, "rename_rules"))
     clicks = repair.reattribute_clicks(names, emitter, pattern)
     published, _ = audited_timestamp_repair(clicks, cutoff, out, audit_source=ev)

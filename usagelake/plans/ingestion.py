@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from usagelake import schema as S
 from usagelake.operators import ingest, quality
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_table, spread
+from usagelake.sources.tables import read_events, read_table, write_snapshot
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +63,7 @@ def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) ->
 
 def ingest_http_bodies_job(spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Ingest every posted body of ``raw_bodies``; returns the appended event rows."""
-    raw = spread(read_table(spark, root, "raw_bodies"))
+    raw = read_table(spark, root, "raw_bodies")
     base = ingest.max_id(read_events(spark, root))
     appended, _ = ingest_bodies(
         raw, base, target or scratch_path(spark, "ingested"), quarantine or scratch_path(spark, "quarantine")
@@ -69,12 +73,12 @@ def ingest_http_bodies_job(spark: SparkSession, root: str, target: str | None =
 
 def reject_invalid_bodies_job(spark: SparkSession, root: str) -> DataFrame:
     """The bodies live ingest refuses, with the reason."""
-    return ingest.rejected_bodies(ingest.classify_bodies(spread(read_table(spark, root, "raw_bodies"))))
+    return ingest.rejected_bodies(ingest.classify_bodies(read_table(spark, root, "raw_bodies")))
 
 
 def ingest_bus_messages_job(spark: SparkSession, root: str, target: str | None = None, rejects: str | None = None) -> DataFrame:
     """Usage messages of the legacy bus appended as events; null-named ones set aside."""
-    normalized = ingest.normalize_bus_messages(spread(read_table(spark, root, "bus_messages")))
+    normalized = ingest.normalize_bus_messages(read_table(spark, root, "bus_messages"))
     normalized = normalized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = target or scratch_path(spark, "bus_events")
@@ -87,12 +91,55 @@ def ingest_bus_messages_job(spark: SparkSession, root: str, target: str | None =
     return spark.read.parquet(out)
 
 
+def load_feeds(table: str, raw: DataFrame, bus: DataFrame, ledger: str, quarantine: str) -> DataFrame:
+    """Append what both live feeds delivered to the event table at ``table``.
+
+    ``ledger`` records every loaded row with its feed and ``seq``, and
+    ``quarantine`` the refused ones with their reason. New rows are numbered
+    above the largest id: bodies by ``seq``, then messages by ``seq``. They
+    reach the ledger before the table, so a load that broke off is completed by
+    the next one, and loading the same feeds again adds nothing.
+    """
+    spark = raw.sparkSession
+    bodies = ingest.classify_bodies(raw).select(F.lit("bodies").alias("feed"), "seq", "event_name", "app_name", "org", "timestamp", "event_data", "received_at", "reason", F.col("body").alias("content"))
+    messages = ingest.refuse_long_texts(ingest.normalize_bus_messages(bus))
+    messages = messages.select(F.lit("messages").alias("feed"), "seq", "event_name", "app_name", "org", "timestamp", "event_data", "received_at", "reason", F.col("data").alias("content"))
+    rows = bodies.unionByName(messages)
+    base = ingest.max_id(spark.read.schema(S.EVENTS).parquet(table))
+    for done in (_existing(spark, ledger), _existing(spark, quarantine)):
+        if done is not None:
+            rows = rows.join(done.select("feed", "seq"), ["feed", "seq"], "left_anti")
+            base = max(base, ingest.max_id(done)) if "id" in done.columns else base
+    rows = write_snapshot(rows, name="feed_rows")
+    rows.filter("reason is not null").select("feed", "seq", "reason", "content", "received_at").write.mode("append").parquet(quarantine)
+    accepted = rows.filter("reason is null").select(
+        "feed", "seq", F.lit(None).cast("long").alias("event_id"), "event_name", "app_name", "org", "timestamp", "event_data",
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
+    )
+    ingest.assign_ids(accepted, base, [F.col("feed"), F.col("seq")]).write.mode("append").parquet(ledger)
+    loaded = spark.read.parquet(ledger)
+    present = spark.read.schema(S.EVENTS).parquet(table).select("id")
+    loaded.join(present, "id", "left_anti").select(*S.EVENT_COLUMNS).write.mode("append").parquet(table)
+    return spark.read.schema(S.EVENTS).parquet(table)
+
+
+def load_live_feeds_job(spark: SparkSession, root: str, table: str | None = None, ledger: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The event table after loading posted bodies and bus messages into it.
+
+    Without a ``table`` to append to, a copy of ``usage_events`` takes the new rows.
+    """
+    if table is None:
+        table = scratch_path(spark, "event_table")
+        write_snapshot(read_events(spark, root), table)
+    return load_feeds(table, read_table(spark, root, "raw_bodies"), read_table(spark, root, "bus_messages"), ledger or scratch_path(spark, "feed_ledger"), quarantine or scratch_path(spark, "feed_quarantine"))
+
+
 BUS_COLUMNS = ["seq", "event_name", "app_name", "org", "timestamp", "event_data", "created_at"]
 
 
 def ingest_webhook_bodies_job(spark: SparkSession, root: str) -> DataFrame:
     """Webhook bodies normalised by the webhook script's rules."""
-    return ingest.normalize_webhook_bodies(spread(read_table(spark, root, "raw_bodies")))
+    return ingest.normalize_webhook_bodies(read_table(spark, root, "raw_bodies"))
 
 
 def check_event_constraints_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,14 @@ from usagelake.operators import migrate
 from usagelake.operators.ingest import max_id
 from usagelake.plans.defaults import AS_OF, RECENT_N
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_recorder, read_table, spread, table_path
+from usagelake.sources.tables import read_events, read_recorder, read_table, table_path
 
 RUN_AT = AS_OF
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     events, data, types = read_recorder(spark, root)
-    return migrate.decode_recorder(migrate.join_recorder(events, spread(data), types))
+    return migrate.decode_recorder(migrate.join_recorder(events, data, types))
 
 
 def join_recorder_job(spark: SparkSession, root: str) -> DataFrame:
@@ -112,9 +112,9 @@ def migration_counts_by_app_job(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_statistics_job(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Legacy sensor counters per app from payload rows, aliases merged."""
-    return migrate.payload_statistics(spread(read_table(spark, root, "recorder_data")), read_table(spark, root, "app_aliases"), as_of)
+    return migrate.payload_statistics(read_table(spark, root, "recorder_data"), read_table(spark, root, "app_aliases"), as_of)
 
 
 def recent_payloads_json_job(spark: SparkSession, root: str, n: int = RECENT_N) -> DataFrame:
     """Legacy sensor feeds: newest payloads per app and overall as JSON arrays."""
-    return migrate.recent_payloads_json(spread(read_table(spark, root, "recorder_data")), read_table(spark, root, "app_aliases"), n)
+    return migrate.recent_payloads_json(read_table(spark, root, "recorder_data"), read_table(spark, root, "app_aliases"), n)

@@ -41,20 +41,6 @@ def read_recorder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work.
-
-    A small table stored as one large row group is scanned by a single task.
-    When the scan yields fewer partitions than the cluster's parallelism the
-    rows are dealt round-robin to that many partitions; large inputs already
-    have more splits than cores and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_snapshot(df: DataFrame, path: str | None = None, name: str = "snapshot", schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` as a new table version and return it read back from storage.
 

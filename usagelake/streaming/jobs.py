@@ -20,7 +20,6 @@ from pyspark.sql.utils import AnalysisException
 from usagelake import schema as S
 from usagelake.functions.time import ntz
 from usagelake.operators import feeds, ingest, stats
-from usagelake.operators.ordinal import broadcast_if_small
 from usagelake.session import configure
 
 BATCH = "batch_id"
@@ -28,15 +27,13 @@ IDS_FOLDER = "_ids"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream, oldest files first."""
     configure(spark)
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -120,7 +117,7 @@ def ingest_stream(
     quarantine: str,
     checkpoint: str,
     base_id: int,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate, normalise and append posted bodies as they arrive.
@@ -177,12 +174,12 @@ def fan_out_stream(
     spark: SparkSession,
     source: str,
     sinks: dict[str, tuple[Callable[[DataFrame, int], None], str]],
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
 ) -> dict[str, StreamingQuery]:
-    """Deliver every bus message to several sinks, each as its own query.
+    """Deliver every usage message of the bus to several sinks, each as its own query.
 
     ``sinks`` maps a name to ``(handler, checkpoint)``. Each sink has its own
     checkpoint and its own de-duplication state on ``seq``, so one failing
@@ -193,7 +190,8 @@ def fan_out_stream(
     """
     queries = {}
     for name, (handler, checkpoint) in sinks.items():
-        frame = read_stream(spark, source, S.BUS_MESSAGES, files_per_batch).dropDuplicates(["seq"])
+        messages = read_stream(spark, source, S.BUS_MESSAGES, files_per_batch)
+        frame = messages.filter(F.col("event_type") == F.lit(ingest.USAGE_EVENT_TYPE)).dropDuplicates(["seq"])
         queries[name] = _start(
             frame, handler, checkpoint, available_now, None, state_partitions=state_partitions, rocksdb_state=rocksdb_state
         )
@@ -205,7 +203,7 @@ def statistics_stream(
     source: str,
     snapshots: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -277,7 +275,7 @@ def recent_stream(
     snapshots: str,
     checkpoint: str,
     n: int = 15,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each app's newest ``n`` events current, whatever the arrival order.
@@ -295,7 +293,7 @@ def recent_stream(
         previous = _previous(session, snapshots, batch_id)
         if previous is not None:
             kept = previous.select(*feeds.FEED_COLUMNS)
-            rows = kept.unionByName(rows.join(broadcast_if_small(kept.select("id")), "id", "left_anti"))
+            rows = kept.unionByName(rows.join(kept.select("id"), "id", "left_anti"))
         top = feeds.top_n_by(rows, "app_name", n, feeds.FEED_COLUMNS)
         top.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
 
