@@ -42,14 +42,18 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that stand in an earlier place, and documents that this leaves without text."""
-    lines = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select("doc_id", F.col("text").alias("kept_text"))
-    rest = docs.select(*[c for c in docs.columns if c not in ("text", "n_chars")])
-    return rest.join(lines, "doc_id").withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    rest = remove_repeated_lines(packed, carried=("others",)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rest.select(*[(new[c] if c in new else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_document_groups(docs).where("not kept"))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles, and of repeated rows one."""
+    groups = near_document_groups(docs)
+    repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 1 and doc_id is not null").select("doc_id"), "repeated-rows")
+    kept = _without(docs, groups.where("not kept"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,9 +62,13 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of all words."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*[docs[c] for c in docs.columns], "copy")
+    """Repeat or leave out documents so that each source has its share of all words.
+
+    Rows with an equal doc_id are taken equally often, those without one once.
+    """
+    copies = mix_sources(docs, SOURCE_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    times = F.coalesce(copies["copies"], F.lit(1).cast("long"))
+    return docs.join(copies, "doc_id", "left").where(times > 0).select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), times)).alias("copy"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelake.llm.components import connected_components
 from usagelake.llm.grouping import list_parts, map_groups, stored
@@ -181,25 +182,27 @@ def line_classes(lines: DataFrame, docs: DataFrame, min_length: int, edits: int)
     return connected_components(links).select(F.col("node").alias("line"), F.col("component").alias("class"))
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20, carried: tuple[str, ...] = ()) -> DataFrame:
     """Documents without the lines that already stand in an earlier place.
 
-    ``docs`` needs ``doc_id`` (BIGINT, unique) and ``text``; other columns are
-    ignored. Lines are compared without white space at their ends; shorter
+    ``docs`` needs ``doc_id`` (BIGINT, unique) and ``text``; of the other
+    columns, those named in ``carried`` come back too. Lines are compared without white space at their ends; shorter
     ones than ``min_length`` bytes always stay. Lines at most ``max_edits``
     edits apart belong to one class, as do lines linked through others. The
     first line of a class (by doc_id, then place) stays; the others go.
 
     Returns ``doc_id``, ``text``, ``n_lines`` and ``n_removed``. Null texts
-    stay null and have no lines; a text whose lines all go becomes empty.
+    stay null and have no lines; a text whose lines all go becomes empty. Texts
+    without a doc_id come back unchanged. A row that is repeated whole counts as
+    one document, and all its copies come back.
     """
     shape = "line bigint, length int, counts bigint, doc_id bigint, number int, keys array<bigint>"
-    lines = stored(docs.select(docs["doc_id"], docs["text"]).mapInArrow(_listed_lines(max(min_length, max_edits + 1), max_edits), shape), "lines")
+    lines = stored(docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], docs["text"]).mapInArrow(_listed_lines(max(min_length, max_edits + 1), max_edits), shape), "lines")
     classes = stored(line_classes(lines, docs, max(min_length, max_edits + 1), max_edits), "line-classes")
     places = lines.select("line", "doc_id", "number").join(classes, "line", "left").select(F.coalesce("class", "line").alias("class"), "doc_id", "number")
     firsts = places.groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("times")).where("times > 1").select("class", "first")
     later = places.join(stored(firsts, "first-lines"), "class").where(F.struct("doc_id", "number") != F.col("first"))
-    removed = later.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
+    removed = later.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,6 +213,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int =
                 if gone[-1]:
                     drop = set(numbers.as_py())
                     texts[i] = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in drop)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], ["doc_id", "text", "n_lines", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), *map(batch.column, carried)], result.names)
 
-    return docs.select(docs["doc_id"], docs["text"]).join(removed, "doc_id", "left").mapInArrow(run, "doc_id bigint, text string, n_lines bigint, n_removed bigint")
+    result = T.StructType([*T.StructType.fromDDL("doc_id bigint, text string, n_lines bigint, n_removed bigint"), *docs.select(*carried).schema])
+    return docs.select(docs["doc_id"], docs["text"], *carried).join(removed, "doc_id", "left").mapInArrow(run, result)

@@ -78,9 +78,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of vectors that are not null, empty or zero and have only finite components."""
+    """``vec_id`` and ``embedding`` (doubles) of vectors that have an id, are not null, empty or zero and have only finite components."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select(vectors["vec_id"], vectors["embedding"].cast("array<double>").alias("embedding")).where(finite & F.exists("embedding", lambda x: x != 0))
+    return vectors.select(vectors["vec_id"], vectors["embedding"].cast("array<double>").alias("embedding")).where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
 def fit_centroids(vectors: DataFrame, list_rows: int = 256, steps: int = 12) -> Centroids | None:
@@ -130,9 +130,12 @@ def _nearest(count: int):
         ids, asks = table.column("vec_id").to_numpy(), table.column("asks").to_numpy() == 1
         for low, high in zip(edges[:-1], edges[1:]):
             values, ask = _matrix(table.column("embedding").slice(low, high - low).combine_chunks()), asks[low:high]
-            held, own = values[~ask], ids[low:high][~ask]
+            held = values[~ask]
             if not len(held) or not ask.any():
                 continue
+            # A repeated row takes one place only.
+            own, once = np.unique(ids[low:high][~ask], return_index=True)
+            held = held[once]
             found = []
             for query, key in zip(values[ask], ids[low:high][ask]):
                 rough = held @ query
@@ -155,7 +158,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, copies
     ``vec_id``. A vector is stored in up to ``copies`` lists within
     ``copy_ratio`` of the nearest centroid's distance; a query reads up to
     ``lists`` lists within ``list_ratio``. Null, empty and zero vectors, and
-    those with null or non-finite components, take no part.
+    those with null or non-finite components or without an id, take no part.
+    Repeated rows count once.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the
     inner product), nearest first, ties to the smaller id.

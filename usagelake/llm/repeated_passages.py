@@ -74,15 +74,22 @@ def _spans(min_words: int):
 
 
 def _later_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From spans in global order: those that follow an equal one, and each partition's first (place < 0) and last span."""
+    """From spans in global order: those that follow an equal one elsewhere, and each partition's first (place < 0) and last span."""
     before = None
+    group = (0, 0)
     last = None
     part = TaskContext.get().partitionId()
     for batch in batches:
         if not batch.num_rows:
             continue
         spans = batch.column("span").to_numpy()
-        later = np.append(spans[0] == before, spans[1:] == spans[:-1]) if before is not None else np.append(False, spans[1:] == spans[:-1])
+        new = np.append(before is None or spans[0] != before, spans[1:] != spans[:-1])
+        # A repeated row is the same place as the first of its group, not a later one.
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        places = [batch.column(c).to_numpy() for c in ("doc_id", "sentence")]
+        firsts = [np.where(first >= 0, place[first], start) for place, start in zip(places, group)]
+        later = (places[0] != firsts[0]) | (places[1] != firsts[1])
+        group = (firsts[0][-1], firsts[1][-1])
         found = batch.filter(pa.array(later))
         yield found.append_column("place", pa.array(np.zeros(found.num_rows, np.int32)))
         if before is None:
@@ -95,7 +102,7 @@ def _later_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Spans that repeat an earlier one: ``doc_id``, ``sentence`` (the first, from 0) and ``sentences`` (how many)."""
     shape = "span bigint, doc_id bigint, sentence int, sentences int"
-    spans = stored(docs.select(docs["doc_id"], docs["text"]).mapInArrow(_spans(min_words), shape), "sentence-spans")
+    spans = stored(docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], docs["text"]).mapInArrow(_spans(min_words), shape), "sentence-spans")
     # A range partitioning on the full order also splits a passage that very many documents share.
     order = ["span", "doc_id", "sentence"]
     marked = stored(spans.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_later_spans, shape + ", place int"), "repeated-spans")
@@ -114,7 +121,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
 
     Returns ``doc_id``, ``text`` (null stays null; a text that is repeated
     throughout becomes empty), ``n_sentences`` and ``n_removed``. Texts with
-    nothing to remove come back unchanged.
+    nothing to remove come back unchanged, as do those without a doc_id. A row
+    that is repeated whole counts as one document, and all its copies come back.
     """
     first, count = F.col("sentence"), F.col("sentences")
     removed = repeated_spans(docs, min_words).groupBy("doc_id").agg(F.collect_list(first).alias("first"), F.collect_list(count).alias("count"))

@@ -46,15 +46,15 @@ def with_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     digest = F.sha1("payload")
     repeated = records.where(F.octet_length("payload") >= least_bytes).groupBy(digest.alias("digest")).agg(F.min("id").alias("original"), F.count("*").alias("times")).where("times > 1").drop("times")
     joined = records.withColumn("digest", digest).join(stored(repeated, "repeated-payloads"), "digest", "left")
-    fits = (F.col("original") != F.col("id")) & (F.octet_length("payload") >= least_bytes)
+    fits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("id")) & (F.octet_length("payload") >= least_bytes)
     return joined.select("id", "url", "payload", F.when(fits, F.col("original")).alias("refers_to"))
 
 
-def _record(key: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(key: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:record:{key}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:record:{'' if key is None else key}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     if url:
         head.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
     if refers_to is not None:
@@ -207,7 +207,7 @@ def read_archives(ranges: DataFrame, payloads: bool = True) -> DataFrame:
                         whole = fields["warc-type"] == "response"
                         if whole and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
                             raise ValueError(f"damaged payload in {path} at {offset.decode()}")
-                        key, refers_to = (int(x.rpartition(":")[2].rstrip(">")) if x else None for x in (fields["warc-record-id"], fields.get("warc-refers-to")))
+                        key, refers_to = (int(n) if (n := x.rpartition(":")[2].rstrip(">")) else None for x in (fields["warc-record-id"], fields.get("warc-refers-to", "")))
                         rows.append((key, fields.get("warc-target-uri"), fields["warc-type"], refers_to, size, digest, payload if whole and payloads else None))
                         held += len(payload) if payloads else 0
                         if len(rows) == 5000 or held > SPLIT_BYTES:
@@ -224,7 +224,9 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     ``pages`` needs ``page_id`` (BIGINT, unique), ``url`` and ``html``; other
     columns are ignored. A null or empty html is an empty payload; a null url
-    leaves the target out. See :func:`read_archives` for the result.
+    leaves the target out. A page without ``page_id`` gets a record without a
+    number, to which no other refers. Repeated rows give repeated records. See
+    :func:`read_archives` for the result.
     """
     spark = pages.sparkSession
     payload = F.coalesce(pages["html"].cast("binary"), F.lit(b""))
