@@ -52,8 +52,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles, and of repeated rows one."""
     groups = near_document_groups(docs)
     repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 1 and doc_id is not null").select("doc_id"), "repeated-rows")
-    kept = _without(docs, groups.where("not kept"))
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    once, more = docs.join(repeated, "doc_id", "left_anti"), docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _without(once.select(*docs.columns).union(more.select(*docs.columns)), groups.where("not kept"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
