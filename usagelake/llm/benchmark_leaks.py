@@ -97,7 +97,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
         for block in _blocks(stored(rarest, "rarest-shingles"), "print"):
             start = F.col("place") - F.col("offset")
             found = here.join(F.broadcast(block), "shingle").where((start >= 0) & (start + F.col("length") <= F.size("words")))
-            content = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
+            # Spark may compute the content before it drops the places below 0.
+            content = F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")
             hits.append(found.select("doc_id", start.alias("start"), "length", "print", content.alias("window")).where(F.xxhash64("window") == F.col("print")).drop("print"))
 
     summary = tokens.select("doc_id", F.size("words").cast("long").alias("n_words"))
