@@ -98,10 +98,15 @@ def train_language_model(docs: DataFrame, usable: Column | None = None, per_lang
     rows = sample.where(F.col("place") <= landmarks).select("doc_id", "lang", "text").mapInArrow(landmark_rows, "lang string, doc_id bigint, grams binary").where("grams is not null").orderBy("lang", "doc_id").collect()
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 1), np.float32))
-    spanned = np.unpackbits(np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
-    spanned *= _scale(spanned)[:, None]
+    packed = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1)
+
+    def landmark_features() -> np.ndarray:
+        grams = np.unpackbits(packed, axis=1).astype(np.float32)
+        return grams * _scale(grams)[:, None]
 
     def kernel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks are sent the packed bits, a thirtieth of the features' size.
+        spanned = landmark_features()
         for batch in batches:
             for first, matrix, lettered in _presence(batch.column("text")):
                 kernel = (matrix @ spanned.T * _scale(matrix)[:, None])[lettered]
@@ -111,6 +116,7 @@ def train_language_model(docs: DataFrame, usable: Column | None = None, per_lang
     taught = sample.select("lang", "text").mapInArrow(kernel_rows, "lang string, kernel array<float>").toPandas()
     languages = sorted(taught["lang"].unique())
     kernel = np.stack(taught["kernel"]).astype(float)
+    spanned = landmark_features()
     values, vectors = np.linalg.eigh((spanned @ spanned.T).astype(float))
     kept = values > 1e-6 * values.max()
     onto = vectors[:, kept] / np.sqrt(values[kept])
