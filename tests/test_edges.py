@@ -175,8 +175,8 @@ def test_payload_fallbacks(spark):
     assert (orgs[1], orgs[2]) == ("A", None)
     clicked = {r.id: r.clicked_app for r in enrich.with_clicked_app(ev).collect()}
     assert (clicked[3], clicked[4], clicked[5]) == (None, "Y", "Dock")
-    urls = spark.createDataFrame([(u,) for u in ["https://my_app.vercel.app", "https://shop.example.com", "not a url", "https://user:pw@Host-Name:8080/p", "mailto:x@y.z"]], "u string")
-    assert [r[0] for r in urls.select(X.url_label(F.col("u"))).collect()] == ["My App", "Shop.example.com", None, "Host Name", None]
+    urls = spark.createDataFrame([(u,) for u in ["https://my_app.vercel.app", "https://shop.example.com", "not a url", "https://user:pw@Host-Name:8080/p", "mailto:x@y.z", "https://host:65535/", "https://host:65536/", "https://host:0080/"]], "u string")
+    assert [r[0] for r in urls.select(X.url_label(F.col("u"))).collect()] == ["My App", "Shop.example.com", None, "Host Name", None, "Host", None, "Host"]
 
 
 def test_titles_and_local_time(spark):

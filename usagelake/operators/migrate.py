@@ -53,12 +53,13 @@ def browse_recorder(events: DataFrame, data: DataFrame, types: DataFrame, n: int
     """The ``n`` newest events of the type with decoded time and names.
 
     The newest rows are picked first and only they (at most ``n``, broadcast)
-    meet the payload table, in an outer join that keeps events without a
-    payload row.
+    select rows of the payload table, which is never shuffled; events without
+    a payload row stay.
     """
     order = [F.col("time_fired_ts").desc(), F.col("event_id").desc()]
     top = typed_events(events, types, event_type).orderBy(*order).limit(n).select("event_id", "data_id", "time_fired_ts")
-    joined = data.join(F.broadcast(top), "data_id", "right")
+    payloads = data.join(F.broadcast(top.select("data_id").distinct()), "data_id", "left_semi")
+    joined = top.join(payloads, "data_id", "left")
     doc = J.strict_parse(F.col("shared_data"))
     decoded = joined.select(
         "event_id",
