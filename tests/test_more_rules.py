@@ -12,6 +12,7 @@ import pytest
 from tests import rules as R
 from tests.oracle import assert_same
 from usagelake.operators import feeds
+from usagelake.operators.stats import folded_name
 from usagelake.plans import dashboard, history, migration, storage
 from usagelake.plans.defaults import AS_OF
 from usagelake.sources.tables import read_events
@@ -45,6 +46,11 @@ def test_folded_statistics(spark, name):
     assert got == want
 
 
+def test_folded_names():
+    names = ["QC-Ínspect ", "ｙａｒｄ\u3000", "yard\u00a0", "Straße", "strasse", "Ærø"]
+    assert [folded_name(n) for n in names] == ["qc-inspect", "yard", "yard", "straße", "strasse", "ærø"]
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_rank_modes(spark, name):
     root = folder(name)

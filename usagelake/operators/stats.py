@@ -9,9 +9,12 @@ side first, so a dominant application costs one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelake.functions import json as J
 from usagelake.functions.time import ntz
@@ -53,24 +56,32 @@ def statistics_by_app(ev: DataFrame, as_of: dt.datetime, window: dt.timedelta =
     return ev.groupBy("app_name").agg(*counter_aggs(as_of, window, open_event))
 
 
+def folded_name(name: str) -> str:
+    """Compatibility-normalised, without accents, lower-cased and without trailing spaces."""
+    plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+    return plain.lower().rstrip(" ")
+
+
+@F.pandas_udf(T.StringType())
+def _folded_names(names: pd.Series) -> pd.Series:
+    return names.map(folded_name, na_action="ignore")
+
+
 def statistics_by_app_folded(ev: DataFrame, as_of: dt.datetime, window: dt.timedelta = DAY, open_event: str = OPEN_EVENT) -> DataFrame:
     """Counters where spellings differing in case, accents, width or trailing
     spaces are one app, labelled with the group's smallest spelling in binary
     order. Opens are read from the payload's ``event_name``.
 
-    Grouping uses the ICU collation ``UNICODE_CI_AI_RTRIM`` (primary strength
-    ignores case, accents and width variants; RTRIM drops trailing spaces),
-    so no text is rewritten. Rows are first counted per exact name (a hash
-    aggregate with map-side combine); only the distinct names are folded.
+    Rows are first counted per exact name (a hash aggregate with map-side
+    combine); only the distinct names are folded, by :func:`folded_name`.
     """
     payload = J.object_payload(F.col("event_data"))
     opened = F.coalesce(J.string_value(payload, "$.event_name") == F.lit(open_event), F.lit(False))
     exact = ev.withColumn("_opened", opened).groupBy("app_name").agg(
         *counter_aggs(as_of, window, open_event, opens=F.col("_opened"))
     )
-    folded = F.collate(F.col("app_name"), "UNICODE_CI_AI_RTRIM")
     return (
-        exact.groupBy(folded.alias("_group"))
+        exact.groupBy(_folded_names("app_name").alias("_group"))
         .agg(F.min("app_name").alias("app_name"), *[F.sum(c).cast("long").alias(c) for c in COUNTERS])
         .drop("_group")
     )
