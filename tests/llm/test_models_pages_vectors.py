@@ -6,6 +6,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents
@@ -120,3 +123,18 @@ def test_nearest_vectors(spark):
         found += len(set(best) & set(got[q]))
     assert len(got) == 75 and found >= 0.9 * 750
     assert nearest_vectors(frame.limit(0), F.col("vec_id") > 0).count() == 0
+
+
+@pytest.mark.parametrize("count, shortest, longest", [(50_000, 0.5, 2), (300_000, 1, 1)])
+def test_nearest_vectors_in_many_lists(spark, tmp_path, count, shortest, longest):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(count, 64))
+    points *= (rng.uniform(shortest, longest, count) / np.linalg.norm(points, axis=1))[:, None]
+    pq.write_table(pa.table({"vec_id": np.arange(count), "embedding": pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * 64, points.ravel())}), f"{tmp_path}/vectors.parquet", row_group_size=20_000)
+    step = count // 100
+    got = nearest_vectors(spark.read.parquet(f"{tmp_path}/vectors.parquet"), F.col("vec_id") % step == 0).groupBy("query_id").agg(F.collect_list("vec_id").alias("found")).collect()
+    scores = points[::step] @ points.T
+    scores[np.arange(100), np.arange(100) * step] = -np.inf
+    best = np.argpartition(-scores, 20, axis=1)[:, :20]
+    recall = sum(len(set(best[r.query_id // step]) & set(r.found)) for r in got) / best.size
+    assert recall >= 0.95, recall

@@ -2,13 +2,14 @@
 
 Vectors are gathered in posting lists around centroids. A vector near the
 border between clusters goes to several lists, so that a query finds it in
-whichever it looks. A search walks a small graph of the centroids, keeps the
-lists whose distance is within a ratio of the nearest one's, and compares the
-query exactly with every vector in them.
+whichever it looks. A search ranks all centroids, reads a number of the nearest
+lists that grows with the number of lists, and compares the query exactly with
+every vector in them.
 
 Similarity is the inner product. One more dimension, which brings all stored
 vectors to the same length, turns the largest inner product into the smallest
-distance, so that the clusters suit the measure.
+distance, so that the clusters suit the measure. A query's own length does not
+change which vectors are its nearest, so queries are brought to that length too.
 """
 
 from __future__ import annotations
@@ -27,50 +28,30 @@ from usagelake.llm.grouping import map_groups, stored
 SAMPLE, MAX_LISTS = 20_000, 4096
 #: Vectors of a list that a task holds at once.
 LIST_BLOCK = 8192
-_DEGREE = 16
 
 
 @dataclass
 class Centroids:
-    """Cluster centres with a graph of near ones; ``length`` is the common length of stored vectors."""
+    """Cluster centres; ``length`` is the common length of stored vectors and queries."""
 
     points: np.ndarray
-    graph: np.ndarray
     length: float
 
     def lift(self, vectors: np.ndarray, stored_side: bool) -> np.ndarray:
-        rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0)) if stored_side else np.zeros(len(vectors))
+        squares = (vectors**2).sum(axis=1)
+        if not stored_side:
+            return np.column_stack([vectors * (self.length / np.sqrt(squares))[:, None], np.zeros(len(vectors))]).astype(np.float32)
+        rest = np.sqrt(np.maximum(self.length**2 - squares, 0))
         return np.column_stack([vectors, rest]).astype(np.float32)
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each vector, nearest first, and their squared distances.
-
-        All vectors walk the graph together: each step opens the best centroid
-        that a vector has not opened yet and looks at its neighbours.
-        """
-        rows, width = np.arange(len(vectors))[:, None], min(width, len(self.points))
-        norms = (self.points**2).sum(axis=1)
-        own = (vectors**2).sum(axis=1)[:, None]
-        entries = np.linspace(0, len(self.points) - 1, min(len(self.points), 2 * _DEGREE)).astype(int)
-        seen = np.zeros((len(vectors), len(self.points)), bool)
-        seen[:, entries] = True
-        distance = np.full((len(vectors), len(self.points)), np.inf, np.float32)
-        distance[:, entries] = own - 2 * vectors @ self.points[entries].T + norms[entries]
-        opened = np.zeros_like(seen)
-        for _ in range(4 * width):
-            limit = np.partition(distance, width - 1, axis=1)[:, width - 1]
-            waiting = np.where(opened, np.inf, distance)
-            best = waiting.argmin(axis=1)
-            active = np.flatnonzero(waiting[rows[:, 0], best] <= limit)
-            if not len(active) or not np.isfinite(waiting[active, best[active]]).any():
-                break
-            opened[active, best[active]] = True
-            near = self.graph[best[active]]
-            found = own[active] - 2 * np.einsum("ad,akd->ak", vectors[active], self.points[near]) + norms[near]
-            distance[active[:, None], near] = np.where(seen[active[:, None], near], distance[active[:, None], near], found)
-            seen[active[:, None], near] = True
-        order = np.argsort(distance, axis=1, kind="stable")[:, :width]
-        return order, np.maximum(distance[rows, order], 0)
+        """The ``width`` nearest centroids of each vector, nearest first, and their squared distances."""
+        width = min(width, len(self.points))
+        distance = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ self.points.T + (self.points**2).sum(axis=1)
+        near = np.argpartition(distance, width - 1, axis=1)[:, :width]
+        distance = np.take_along_axis(distance, near, axis=1)
+        order = np.argsort(distance, axis=1, kind="stable")
+        return np.take_along_axis(near, order, axis=1), np.maximum(np.take_along_axis(distance, order, axis=1), 0)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -92,7 +73,7 @@ def fit_centroids(vectors: DataFrame, list_rows: int = 256, steps: int = 12) ->
     rows = vectors if count <= SAMPLE else vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * SAMPLE / count))
     sample = np.array([r["embedding"] for r in rows.orderBy("vec_id").select("embedding").toLocalIterator()], np.float32)
     lists = int(min(MAX_LISTS, max(1, count // list_rows), max(1, len(sample) // 4)))
-    found = Centroids(np.zeros((0, 0)), np.zeros((0, 0), int), float(length))
+    found = Centroids(np.zeros((0, 0)), float(length))
     points = found.lift(sample, True)
     centres = points[np.random.default_rng(7).permutation(len(points))[:lists]].copy()
     weight = np.zeros(lists, np.float32)
@@ -104,20 +85,19 @@ def fit_centroids(vectors: DataFrame, list_rows: int = 256, steps: int = 12) ->
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres).astype(np.float32)
         spread = ((points - centres[nearest]) ** 2).sum(axis=1).mean()
         weight += (0.1 * spread * (sizes * lists / len(points) - 1)).clip(-spread, spread).astype(np.float32)
-    gaps = (centres**2).sum(axis=1)[None] - 2 * centres @ centres.T
-    found.points, found.graph = centres, np.argsort(gaps, axis=1)[:, : _DEGREE + 1]
+    found.points = centres
     return found
 
 
-def _posted(centroids: Centroids, stored_side: bool, width: int, ratio: float):
-    """Send vectors to the lists within ``ratio`` of the nearest list's distance, ``width`` at most."""
+def _posted(centroids: Centroids, stored_side: bool, width: int, ratio: float, least: int = 1):
+    """Send vectors to their ``least`` nearest lists and to more within ``ratio`` of the nearest one's distance, ``width`` at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1024):
                 part = batch.slice(first, 1024)
                 lists, distance = centroids.search(centroids.lift(_matrix(part.column("embedding")), stored_side), width)
-                row, rank = np.nonzero(distance <= distance[:, :1] * ratio**2 + 1e-9)
+                row, rank = np.nonzero((distance <= distance[:, :1] * ratio**2 + 1e-9) | (np.arange(distance.shape[1]) < least))
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, rank].astype(np.int64)), part.column("vec_id").take(pa.array(row)), part.column("embedding").take(pa.array(row))], ["list", "vec_id", "embedding"])
 
     return run
@@ -150,14 +130,15 @@ def _nearest(count: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, copies: int = 6, copy_ratio: float = 1.1, lists: int = 48, list_ratio: float = 1.25) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, copies: int = 6, copy_ratio: float = 1.1, lists: int = 48, list_ratio: float = 1.25, list_share: float = 1 / 16) -> DataFrame:
     """The ``count`` nearest other vectors found for each query.
 
     ``vectors`` needs ``vec_id`` (BIGINT, unique) and ``embedding`` (equally
     long arrays); other columns are ignored. ``queries`` is a condition on
     ``vec_id``. A vector is stored in up to ``copies`` lists within
-    ``copy_ratio`` of the nearest centroid's distance; a query reads up to
-    ``lists`` lists within ``list_ratio``. Null, empty and zero vectors, and
+    ``copy_ratio`` of the nearest centroid's distance. A query reads its
+    ``lists`` nearest lists and, of a larger number, up to ``list_share`` of all
+    lists as far as they are within ``list_ratio``. Null, empty and zero vectors, and
     those with null or non-finite components or without an id, take no part.
     Repeated rows count once.
 
@@ -172,7 +153,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, copies
     posted = stored(usable.mapInArrow(_posted(centroids, True, copies, copy_ratio), shape), "posting-lists")
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("parts"))
     held = posted.join(F.broadcast(parts), "list").select("list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.lit(0).alias("asks"), "vec_id", "embedding")
-    asked = usable.where(queries).mapInArrow(_posted(centroids, False, lists, list_ratio), shape).join(F.broadcast(parts), "list")
+    width = max(lists, int(np.ceil(len(centroids.points) * list_share)))
+    asked = usable.where(queries).mapInArrow(_posted(centroids, False, width, list_ratio, lists), shape).join(F.broadcast(parts), "list")
     asked = asked.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"), "vec_id", "embedding")
     found = map_groups(held.union(asked), ["list", "part"], _nearest(count), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
