@@ -77,6 +77,16 @@ def test_remove_repeated_passages(spark):
     assert got == {1: (rows[0][1], False), 2: ("Other words first. Then others.", True), 3: (rows[2][1], False), 4: (None, False), 5: ("", False)}
 
 
+def test_passages_go_to_their_end(spark):
+    def sentence(name, count):
+        return " ".join(f"{name}{i}" for i in range(count)) + "."
+
+    passages = [" ".join(sentence(f"{k}{n}", n) for n in sizes) for k, sizes in enumerate([(28, 2, 27), (19, 18, 17), (3, 40, 5), (55,), (12, 12)])]
+    rows = [(i, f"Before {i}. {p} After {i}.", None, None) for i, p in enumerate(passages * 2)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, rows)).collect()}
+    assert got == {i: text if i < len(passages) else f"Before {i}. After {i}." for i, text, *_ in rows}
+
+
 def test_find_leaks(spark):
     rows = texts(2)
     items = [(1, rows[3][1][:300]), (2, rows[8][1]), (3, "word"), (4, "TWO words"), (4, "word"), (5, None), (6, "..."), (None, rows[5][1])]

@@ -1,10 +1,10 @@
 """Removing passages that repeat across documents, by sliding sentence spans.
 
-Text is cut into sentences at punctuation and line ends. From every sentence
-on, the shortest run of at least ``MIN_SENTENCES`` sentences with at least
-``min_words`` words is hashed. All hashes are sorted globally; whatever is
-not the first of equal spans (by doc_id, then position) marks its sentences
-for removal. Commas end a sentence too, so that a copied passage that starts
+Text is cut into sentences at punctuation and line ends. The shortest runs of
+sentences with at least ``min_words`` words that start or end at each sentence
+are hashed; together they cover every sentence of a longer run, to its end.
+All hashes are sorted globally; whatever is not the first of equal spans (by
+doc_id, then position) marks its sentences for removal. Commas end a sentence too, so that a copied passage that starts
 or stops in the middle of a full sentence still holds whole runs.
 """
 
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from usagelake.llm.grouping import stored
 from usagelake.llm.textblock import WHITE_SPACE, TextBlock, byte_class, mix, text_blocks
 
-MIN_SENTENCES = 2
-
 _BREAKS = byte_class(*((b, b) for b in b".?!,;:\n"))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,17 +43,20 @@ class _Sentences:
         # Every span is a range of words, so it is hashed like a substring, one word hash per place.
         count = len(self.first)
         edges = np.append(self.first, len(starts))
-        text_end = np.searchsorted(self.owner, self.owner, side="right")
-        stop = np.maximum(np.searchsorted(edges, self.first + min_words), np.arange(count) + MIN_SENTENCES)
-        self.whole = stop <= text_end
-        self.stop = np.minimum(stop, text_end)
+        text_start, text_end = np.searchsorted(self.owner, self.owner), np.searchsorted(self.owner, self.owner, side="right")
+        stop = np.searchsorted(edges, self.first + min_words)
+        begin = np.searchsorted(edges, edges[1:] - min_words, side="right") - 1
+        onward = np.flatnonzero(stop <= text_end)
+        # Many runs are the shortest from both ends; these count once.
+        back = np.flatnonzero((begin >= text_start) & (stop[begin] != np.arange(count) + 1))
+        self.begin, self.stop = np.concatenate([onward, begin[back]]), np.concatenate([stop[onward], back + 1])
         words = block.hashes(starts, ends)
         with np.errstate(over="ignore"):
             powers = np.cumprod(np.append(np.uint64(1), np.full(len(words), _MULTIPLIER)), dtype=np.uint64)
-            back = np.cumprod(np.append(np.uint64(1), np.full(len(words), np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64)))), dtype=np.uint64)
+            inverses = np.cumprod(np.append(np.uint64(1), np.full(len(words), np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64)))), dtype=np.uint64)
             sums = np.append(np.uint64(0), np.cumsum(words * powers[:-1], dtype=np.uint64))
-            self.hashes = mix((sums[edges[self.stop]] - sums[self.first]) * back[self.first])
-        self.number = np.arange(count) - np.searchsorted(self.owner, self.owner)
+            self.hashes = mix((sums[edges[self.stop]] - sums[edges[self.begin]]) * inverses[edges[self.begin]])
+        self.number = np.arange(count) - text_start
 
 
 def _spans(min_words: int):
@@ -64,9 +65,8 @@ def _spans(min_words: int):
             ids = batch.column("doc_id").to_numpy()
             for first, block in text_blocks(batch.column("text"), lower=True):
                 s = _Sentences(block, min_words)
-                w = s.whole
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(s.hashes[w].view(np.int64)), pa.array(ids[first + s.owner[w]]), pa.array(s.number[w].astype(np.int32)), pa.array((s.stop - np.arange(len(s.stop)))[w].astype(np.int32))],
+                    [pa.array(s.hashes.view(np.int64)), pa.array(ids[first + s.owner[s.begin]]), pa.array(s.number[s.begin].astype(np.int32)), pa.array((s.stop - s.begin).astype(np.int32))],
                     ["span", "doc_id", "sentence", "sentences"],
                 )
 
@@ -99,7 +99,7 @@ def _later_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last.append_column("place", pa.array([1 + part], pa.int32()))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Spans that repeat an earlier one: ``doc_id``, ``sentence`` (the first, from 0) and ``sentences`` (how many)."""
     shape = "span bigint, doc_id bigint, sentence int, sentences int"
     spans = stored(docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], docs["text"]).mapInArrow(_spans(min_words), shape), "sentence-spans")
@@ -111,13 +111,15 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     return marked.where("place = 0").union(continued).select("doc_id", "sentence", "sentences")
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Documents without the passages that already stand in an earlier place.
 
     ``docs`` needs ``doc_id`` (BIGINT, unique) and ``text``; other columns are
     ignored. A passage is a run of sentences of at least ``min_words`` words,
     compared without regard to white space and the case of A-Z. Its first
-    occurrence, in the document with the smallest doc_id, stays.
+    occurrence, in the document with the smallest doc_id, stays. Only whole
+    sentences go, so ``min_words`` is well below the length of the passages
+    sought: their first and last sentence may be copied in part.
 
     Returns ``doc_id``, ``text`` (null stays null; a text that is repeated
     throughout becomes empty), ``n_sentences`` and ``n_removed``. Texts with
