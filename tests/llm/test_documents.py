@@ -70,6 +70,11 @@ def test_remove_repeated_lines(spark, edits):
     assert got == {d: None if text is None else "\n".join(kept[d]) for d, text, *_ in rows}
 
 
+def test_short_lines_go_when_equal(spark):
+    rows = [(1, "Menu\n\nx\nHome", None, None), (2, " Menu \n\nHomes\nx\n  \nx", None, None)]
+    assert {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()} == {1: rows[0][1], 2: "\nHomes\n  "}
+
+
 def test_remove_repeated_passages(spark):
     passage = "One two three four, five six seven. Eight nine ten eleven twelve! Thirteen fourteen."
     rows = [(1, f"Own start here. {passage} Own end.", None, None), (2, f"Other words first. {passage}\nThen others.", None, None), (3, "Thirteen fourteen. Clean  text, kept as it is.\n", None, None), (4, None, None, None), (5, "", None, None)]

@@ -64,15 +64,18 @@ def _segment_keys(block: TextBlock, starts: np.ndarray, ends: np.ndarray, edits:
 
 
 def _listed_lines(min_length: int, edits: int):
+    """All lines that are not blank; those shorter than ``min_length`` have no segment keys."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, block in text_blocks(batch.column("text")):
-                owner, number, starts, ends = _lines(block, min_length)
+                owner, number, starts, ends = _lines(block, 1)
+                near = ends - starts >= min_length
                 sums = np.append(np.uint64(0), np.cumsum(_COUNTERS[block.data], dtype=np.uint64))
-                keys = _segment_keys(block, starts, ends, edits)
+                keys = _segment_keys(block, starts[near], ends[near], edits)
                 columns = [block.hashes(starts, ends).view(np.int64), (ends - starts).astype(np.int32), (sums[ends] - sums[starts]).view(np.int64), ids[first + owner], number.astype(np.int32)]
-                lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(near) * keys.shape[1]).astype(np.int32), keys.ravel())
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["line", "length", "counts", "doc_id", "number", "keys"])
 
     return run
@@ -147,7 +150,7 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
 def line_classes(lines: DataFrame, docs: DataFrame, min_length: int, edits: int) -> DataFrame:
     """``line`` and ``class`` of the distinct lines that have near matches."""
     own = edits + 1
-    distinct = stored(lines.groupBy("line", "length", "counts").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.any_value("keys").alias("keys")), "distinct-lines")
+    distinct = stored(lines.where(F.size("keys") > 0).groupBy("line", "length", "counts").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.any_value("keys").alias("keys")), "distinct-lines")
     postings = distinct.select("line", "length", "counts", F.posexplode("keys").alias("place", "key"))
     # A key leads somewhere only if it is some line's own segment and stands in another line too.
     shared = postings.groupBy("key").agg(F.count("*").alias("rows"), F.min("place").alias("least")).where(f"rows > 1 and least < {own}").select("key", "rows")
@@ -186,10 +189,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int =
     """Documents without the lines that already stand in an earlier place.
 
     ``docs`` needs ``doc_id`` (BIGINT, unique) and ``text``; of the other
-    columns, those named in ``carried`` come back too. Lines are compared without white space at their ends; shorter
-    ones than ``min_length`` bytes always stay. Lines at most ``max_edits``
-    edits apart belong to one class, as do lines linked through others. The
-    first line of a class (by doc_id, then place) stays; the others go.
+    columns, those named in ``carried`` come back too. Lines are compared without white space at their ends; blank
+    ones always stay. Equal lines belong to one class, and so do lines of at
+    least ``min_length`` bytes that are at most ``max_edits`` edits apart or
+    linked through others. The first line of a class (by doc_id, then place)
+    stays; the others go.
 
     Returns ``doc_id``, ``text``, ``n_lines`` and ``n_removed``. Null texts
     stay null and have no lines; a text whose lines all go becomes empty. Texts
