@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from usagelake.llm.benchmark_leaks import find_leaks
 from usagelake.llm.grouping import stored
 from usagelake.llm.jobs import SOURCE_WEIGHTS
-from usagelake.llm.languages import UNKNOWN, train_language_model
+from usagelake.llm.languages import train_language_model
 from usagelake.llm.near_documents import near_document_groups
 from usagelake.llm.near_lines import remove_repeated_lines
 from usagelake.llm.source_mixing import mix_sources
@@ -37,7 +37,8 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter."""
-    return _without(docs, train_language_model(docs).predict(docs).where(F.col("lang_pred") == UNKNOWN))
+    # Only such texts score 0; a model without labels to learn from calls every text unknown.
+    return _without(docs, train_language_model(docs).predict(docs).where("score = 0"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -48,3 +48,9 @@ def test_stages_keep_columns_and_odd_rows(spark, tmp_path):
         if name == "without_near_duplicates":
             ids = [r.doc_id for r in rows if r.doc_id is not None]
             assert len(ids) == len(set(ids))
+
+
+def test_texts_without_any_language_label_stay(spark):
+    docs = documents(spark, ROWS).withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in got.collect()} == {key for key, text, *_ in ROWS if text and text.strip()}
