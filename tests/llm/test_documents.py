@@ -75,6 +75,12 @@ def test_short_lines_go_when_equal(spark):
     assert {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()} == {1: rows[0][1], 2: "\nHomes\n  "}
 
 
+def test_edits_count_characters(spark):
+    lines = ["Der Zug nach Koln fahrt heute", "Der Zug nach Köln fahrt heute", "我们今天下午去公园散步", "我们明天下午去公园散步", "我们今天下午去公园散", "他们明天下午去公园跑步"]
+    rows = [(i, line, None, None) for i, line in enumerate(lines)]
+    assert [r.text for r in remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()] == [lines[0], "", lines[2], "", "", lines[5]]
+
+
 def test_remove_repeated_passages(spark):
     passage = "One two three four, five six seven. Eight nine ten eleven twelve! Thirteen fourteen."
     rows = [(1, f"Own start here. {passage} Own end.", None, None), (2, f"Other words first. {passage}\nThen others.", None, None), (3, "Thirteen fourteen. Clean  text, kept as it is.\n", None, None), (4, None, None, None), (5, "", None, None)]

@@ -7,7 +7,8 @@ therefore listed under its own segments, and looks for the segments of lines
 of each possible length among its own substrings. Character counts discard
 most pairs, and a banded bit-parallel edit distance decides the rest.
 
-Lengths and edits count UTF-8 bytes.
+Edits count characters; the length that a line needs for near matches counts
+UTF-8 bytes, so that short lines of Chinese or Japanese take part.
 """
 
 from __future__ import annotations
@@ -64,17 +65,19 @@ def _segment_keys(block: TextBlock, starts: np.ndarray, ends: np.ndarray, edits:
 
 
 def _listed_lines(min_length: int, edits: int):
-    """All lines that are not blank; those shorter than ``min_length`` have no segment keys."""
+    """All lines that are not blank; those too short for near matches have no segment keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, block in text_blocks(batch.column("text")):
                 owner, number, starts, ends = _lines(block, 1)
-                near = ends - starts >= min_length
-                sums = np.append(np.uint64(0), np.cumsum(_COUNTERS[block.data], dtype=np.uint64))
-                keys = _segment_keys(block, starts[near], ends[near], edits)
-                columns = [block.hashes(starts, ends).view(np.int64), (ends - starts).astype(np.int32), (sums[ends] - sums[starts]).view(np.int64), ids[first + owner], number.astype(np.int32)]
+                letters, place = block.characters()
+                begin, stop = place[starts], place[ends]
+                near = (ends - starts >= min_length) & (stop - begin > edits)
+                sums = np.append(np.uint64(0), np.cumsum(_COUNTERS[letters.data & 255], dtype=np.uint64))
+                keys = _segment_keys(letters, begin[near], stop[near], edits)
+                columns = [block.hashes(starts, ends).view(np.int64), (stop - begin).astype(np.int32), (sums[stop] - sums[begin]).view(np.int64), ids[first + owner], number.astype(np.int32)]
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(near) * keys.shape[1]).astype(np.int32), keys.ravel())
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["line", "length", "counts", "doc_id", "number", "keys"])
 
@@ -119,18 +122,19 @@ def _candidates(edits: int, own: int):
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
-    """Whether each pair of strings is at most ``edits`` insertions, deletions and replacements apart.
+    """Whether each pair of UTF-8 strings is at most ``edits`` insertions, deletions and replacements of characters apart.
 
     For every number of errors, a bit vector holds the diagonals of the
     alignment table within ``edits`` of the main one that can be reached; one
     step per character moves all diagonals of all pairs.
     """
+    left, right = ([np.frombuffer(x.decode().encode("utf-32-le"), np.uint32) for x in side] for side in (left, right))
     a_length, b_length = np.array([*map(len, left)], np.int64), np.array([*map(len, right)], np.int64)
     longest = int(max(a_length.max(initial=0), b_length.max(initial=0)))
-    a, b = np.zeros((longest + 1, len(left)), np.uint8), np.zeros((longest + 1 + 2 * edits, len(left)), np.uint8)
+    a, b = np.zeros((longest + 1, len(left)), np.uint32), np.zeros((longest + 1 + 2 * edits, len(left)), np.uint32)
     for i, (x, y) in enumerate(zip(left, right)):
-        a[: len(x), i] = np.frombuffer(x, np.uint8)
-        b[edits : edits + len(y), i] = np.frombuffer(y, np.uint8)
+        a[: len(x), i] = x
+        b[edits : edits + len(y), i] = y
     band = np.int64((1 << 2 * edits + 1) - 1)
     reached = [np.full(len(left), (1 << edits + 1 + e) - (1 << edits), np.int64) for e in range(edits + 1)]
     last = b_length - a_length + edits
@@ -191,7 +195,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int =
     ``docs`` needs ``doc_id`` (BIGINT, unique) and ``text``; of the other
     columns, those named in ``carried`` come back too. Lines are compared without white space at their ends; blank
     ones always stay. Equal lines belong to one class, and so do lines of at
-    least ``min_length`` bytes that are at most ``max_edits`` edits apart or
+    least ``min_length`` bytes that are at most ``max_edits`` characters apart or
     linked through others. The first line of a class (by doc_id, then place)
     stays; the others go.
 
@@ -201,8 +205,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int =
     one document, and all its copies come back.
     """
     shape = "line bigint, length int, counts bigint, doc_id bigint, number int, keys array<bigint>"
-    lines = stored(docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], docs["text"]).mapInArrow(_listed_lines(max(min_length, max_edits + 1), max_edits), shape), "lines")
-    classes = stored(line_classes(lines, docs, max(min_length, max_edits + 1), max_edits), "line-classes")
+    lines = stored(docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], docs["text"]).mapInArrow(_listed_lines(min_length, max_edits), shape), "lines")
+    classes = stored(line_classes(lines, docs, min_length, max_edits), "line-classes")
     places = lines.select("line", "doc_id", "number").join(classes, "line", "left").select(F.coalesce("class", "line").alias("class"), "doc_id", "number")
     firsts = places.groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("times")).where("times > 1").select("class", "first")
     later = places.join(stored(firsts, "first-lines"), "class").where(F.struct("doc_id", "number") != F.col("first"))

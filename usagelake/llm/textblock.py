@@ -87,13 +87,31 @@ class TextBlock:
         """The text that holds each byte position."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
+    def characters(self) -> tuple[TextBlock, np.ndarray]:
+        """The texts with one number per character instead of its bytes, and each byte position's place there."""
+        lead = self.data & 0xC0 != 0x80
+        place = np.append(0, np.cumsum(lead))
+        if lead.all():
+            return self, place
+        at = np.flatnonzero(lead)
+        sizes = np.diff(np.append(at, len(self.data)))
+        codes = self.data[at].astype(np.uint32)
+        for i in (1, 2, 3):
+            more = np.flatnonzero(sizes > i)
+            codes[more] = codes[more] << 8 | self.data[at[more] + i]
+        return TextBlock(codes, place[self.bounds]), place
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of byte ranges; equal bytes give equal hashes."""
+        """64-bit hashes of ranges of ``data``; equal content gives equal hashes."""
         powers, inverses = _power_tables(len(self.data) + 1)
         with np.errstate(over="ignore"):
             if self._sums is None:
                 self._sums = np.zeros(len(self.data) + 1, np.uint64)
-                np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], dtype=np.uint64, out=self._sums[1:])
+                values = _BYTE_VALUES[self.data & 255]
+                if self.data.dtype != np.uint8:
+                    wide = np.flatnonzero(self.data > 255)
+                    values[wide] ^= mix((self.data[wide] >> 8).astype(np.uint64))
+                np.cumsum(values * powers[: len(self.data)], dtype=np.uint64, out=self._sums[1:])
             return mix((self._sums[ends] - self._sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
