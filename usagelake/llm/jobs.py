@@ -9,9 +9,12 @@ from usagelake.llm.benchmark_leaks import find_leaks
 from usagelake.llm.languages import train_language_model
 from usagelake.llm.near_documents import near_document_groups
 from usagelake.llm.near_lines import remove_repeated_lines
+from usagelake.llm.near_vectors import near_vector_groups
 from usagelake.llm.nearest_vectors import nearest_vectors
 from usagelake.llm.repeated_passages import remove_repeated_passages
 from usagelake.llm.source_mixing import mix_sources
+from usagelake.llm.spelling_variants import spelling_variants
+from usagelake.llm.token_alignment import align_tokens
 from usagelake.llm.toxicity import train_severity_model
 from usagelake.llm.url_rules import judge_urls
 from usagelake.llm.web_archives import archive_pages
@@ -21,6 +24,8 @@ from usagelake.sources.tables import table_path
 #: (host, path, verdict)
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 SOURCE_WEIGHTS = [5, 2, 1]
+#: One in so many of a document's words gets a typing error in the study of spelling variants.
+SLIP = 97
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +93,18 @@ def languages_job(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     found = train_language_model(docs, usable=~held_out()).predict(docs)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return near_vector_groups(_table(spark, root, "embeddings"), cosine=0.95)
+
+
+def spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every common word with its near spellings and the form that it stands for, some typing errors put in."""
+    return spelling_variants(_table(spark, root, "documents"), least_letters=5, least_count=3, slip=SLIP)
+
+
+def token_alignment_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with corpus-wide counts of their pairs."""
+    return align_tokens(_table(spark, root, "documents"))[0]
