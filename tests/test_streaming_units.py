@@ -93,3 +93,30 @@ def test_replayed_statistics_do_not_double_count(spark, tmp_path):
     streamed = spark.read.schema(S.EVENTS).parquet(landing)
     overall = [tuple(r)[2:] for r in jobs.read_statistics(spark, snaps, streamed, T0).collect() if r.scope == "all"]
     assert overall == [(3, 3, 1)]
+
+
+def test_each_message_is_delivered_once_and_remembered_as_a_bit(spark, tmp_path):
+    landing, sink, ck = (str(tmp_path / n) for n in ("landing", "sink", "ck"))
+    data = '{"app_name": "a", "event_name": "e"}'
+
+    def deliver(seqs):
+        land(spark, [(n, "app_usage_event", data, RECEIVED) for n in seqs], S.BUS_MESSAGES, landing)
+        for query in jobs.fan_out_stream(spark, landing, {"one": (jobs.bus_sink_writer(sink), ck)}, state_partitions=2).values():
+            query.awaitTermination()
+
+    far = 64 * jobs.SEEN_BITS
+    deliver([*range(2000), 5, 5, far, far + 1])
+    deliver([*range(1000, 3000), 7, far, far + 64, 2 * far - 1])
+    got = sorted(r.seq for r in spark.read.parquet(sink).collect())
+    assert got == [*range(3000), far, far + 1, far + 64, 2 * far - 1]
+    assert spark.read.format("statestore").load(ck).count() == 64 + 3
+
+
+def test_old_snapshots_expire_and_reads_list_one(spark, tmp_path):
+    landing, snaps, ck = (str(tmp_path / n) for n in ("landing", "snaps", "ck"))
+    for i in range(5):
+        events(spark, [{"id": i, "timestamp": T0 + dt.timedelta(hours=i)}]).coalesce(1).write.mode("append").parquet(landing)
+    jobs.recent_stream(spark, landing, snaps, ck, n=9, files_per_batch=1, keep=1).awaitTermination()
+    assert jobs._batches(spark, snaps) == sorted(jobs._batches(spark, snaps))[-2:]
+    latest = jobs.read_recent(spark, snaps)
+    assert {r.id for r in latest.collect()} == set(range(5)) and len({f.rsplit("/", 2)[1] for f in latest.inputFiles()}) == 1

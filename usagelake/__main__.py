@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from usagelake.plans import dashboard, enrichment, history, ingestion, migration, storage
+from usagelake.plans import dashboard, enrichment, history, ingestion, migration, monitoring, storage
 from usagelake.session import configure
 
-MODULES = (dashboard, enrichment, history, ingestion, migration, storage)
+MODULES = (dashboard, enrichment, history, ingestion, migration, monitoring, storage)
 
 
 def jobs() -> dict:

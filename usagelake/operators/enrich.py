@@ -2,7 +2,7 @@
 
 All of these are narrow transformations (no shuffle): the payload is parsed
 once per row into a variant and every field is read from that. Lookups
-against the roster or label tables are broadcast joins of checked size.
+against the roster or label tables carry no join hints: Spark broadcasts these tables while they are small.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelake import schema as S
 from usagelake.operators import feeds, stats
 
 DASHBOARD_VIEWS = ("recent_events_by_app", "app_statistics", "all_apps_statistics")
@@ -57,16 +58,31 @@ def write_clustered(ev: DataFrame, path: str, partitions: int | None = None) ->
     return spark.read.schema(schema).parquet(path)
 
 
+def with_month(ev: DataFrame) -> DataFrame:
+    """Add ``event_time`` and the first day of its month.
+
+    The event time is ``timestamp``, or ``created_at`` where a broken time lies before 1971.
+    """
+    broken = (F.col("timestamp") < F.lit("1971-01-01").cast("timestamp_ntz")) & F.col("created_at").isNotNull()
+    timed = ev.withColumn("event_time", F.when(broken, F.col("created_at")).otherwise(F.col("timestamp")))
+    return timed.withColumn("month", F.to_date(F.date_trunc("month", "event_time")))
+
+
+def checksum(ev: DataFrame) -> tuple:
+    """Number of rows and two sums over their hashes, whatever their order."""
+    hashed = ev.select(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in S.EVENT_COLUMNS]).alias("h"))
+    return tuple(hashed.agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first())
+
+
 def register_views(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Register the dashboard's three views and return each view's row count.
 
-    ``recent_events_by_app`` is the whole table by app then newest first (no
+    ``recent_events_by_app`` is the whole table ranked by app, then newest first (no
     limit), ``app_statistics`` the per-app counters and
     ``all_apps_statistics`` the overall row, all at ``as_of``.
     """
     spark = ev.sparkSession
-    ordered = ev.select(*feeds.FEED_COLUMNS).orderBy(F.col("app_name").asc(), *feeds.newest_first())
-    ordered.createOrReplaceTempView(DASHBOARD_VIEWS[0])
+    feeds.events_by_app_sorted(ev).createOrReplaceTempView(DASHBOARD_VIEWS[0])
     stats.statistics_by_app(ev, as_of).createOrReplaceTempView(DASHBOARD_VIEWS[1])
     stats.overall_statistics(ev, as_of).createOrReplaceTempView(DASHBOARD_VIEWS[2])
     counts = [spark.sql(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}") for v in DASHBOARD_VIEWS]

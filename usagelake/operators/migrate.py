@@ -8,8 +8,8 @@ events) and type names in a third table.
 The load is idempotent: events whose ``event_id`` already appears in the event
 table are skipped, so a second run inserts nothing. The join to payloads
 shuffles on ``data_id``; adaptive execution splits a payload row shared by a
-large share of events (skew join). The type table and alias tables are
-broadcast after a size check.
+large share of events (skew join). The type and alias tables carry
+no join hints: Spark broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -164,6 +164,42 @@ def migration_report(decoded: DataFrame, ev: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(decoded: DataFrame, ev: DataFrame) -> DataFrame:
+    """Compare the migration's source and the event table event by event.
+
+    One row per ``event_id`` of either side (null ids are ignored), with the first
+    status that applies: ``orphan`` (no source event), ``rejected`` (no target row,
+    and the source cannot be decoded), ``missing`` (no target row), ``repeated``
+    (several), ``undecodable`` (one, though the source cannot be decoded),
+    ``changed`` (names, organisation or time to the second differ) or ``equal``.
+    ``differences`` lists the columns of a changed event.
+
+    Target rows are counted per id before they meet the source, so the join has one
+    row per id on either side.
+    """
+    compared = ["event_name", "app_name", "org", "timestamp"]
+
+    def narrow(df: DataFrame, *more: Column) -> DataFrame:
+        fields = F.struct("event_name", "app_name", "org", TM.truncate_seconds(F.col("timestamp")).alias("timestamp"))
+        return df.filter(F.col("event_id").isNotNull()).select("event_id", fields.alias("row"), *more)
+
+    source = narrow(decoded, F.col("status").alias("decoded")).groupBy("event_id").agg(F.min(F.struct("decoded", "row")).alias("source"))
+    target = narrow(ev).groupBy("event_id").agg(F.count(F.lit(1)).alias("target_rows"), F.min("row").alias("target"))
+    both = source.join(target, "event_id", "full").withColumn("target_rows", F.coalesce("target_rows", F.lit(0).cast("long")))
+    ok, rows = F.col("source.decoded") == F.lit(OK), F.col("target_rows")
+    unlike = F.array_compact(F.array(*[F.when(~F.col(f"source.row.{c}").eqNullSafe(F.col(f"target.{c}")), F.lit(c)) for c in compared]))
+    status = (
+        F.when(F.col("source").isNull(), F.lit("orphan"))
+        .when((rows == 0) & ~ok, F.lit("rejected"))
+        .when(rows == 0, F.lit("missing"))
+        .when(rows > 1, F.lit("repeated"))
+        .when(~ok, F.lit("undecodable"))
+        .when(F.size(unlike) > 0, F.lit("changed"))
+        .otherwise(F.lit("equal"))
+    )
+    return both.select("event_id", status.alias("status"), "target_rows", F.when(status == "changed", unlike).alias("differences"))
+
+
 def counts_by_app(decoded: DataFrame, migrated: DataFrame) -> DataFrame:
     """Per-app counts of the decoded source (ranked by name) and of the table
     after the load (ranked by count descending, then name)."""

@@ -3,8 +3,8 @@
 Each repair returns the whole table with only the matching rows changed;
 unmatched rows keep every column byte for byte. Payload edits are shallow JSON
 merges on the variant form of the payload, so untouched keys keep their JSON
-types. Rule tables are broadcast after a size check. Every repair is
-idempotent: a second run finds nothing left to change.
+types. Rule tables carry no join hints: Spark broadcasts them while they are
+small. Every repair is idempotent: a second run finds nothing left to change.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from usagelake import schema as S
 from usagelake.functions import json as J
 from usagelake.functions.time import ntz, wall_clock_text
+from usagelake.operators.ingest import MAX_TEXT, UNKNOWN
 
 CLICK_EVENT = "app_clicked"
 EPOCH = dt.datetime(1970, 1, 1)
@@ -215,6 +216,44 @@ def audit_timestamps(ev: DataFrame, cutoff: dt.datetime = EPOCH, phase: str | No
     return out if phase is None else out.select(F.lit(phase).alias("phase"), "*")
 
 
+def _short_name(payload: Column, path: str) -> Column:
+    """The field when it is a JSON string that fits a name column, else NULL."""
+    name = J.string_value(payload, path)
+    return F.when((name != "") & (F.length(name) <= MAX_TEXT), name)
+
+
+def recover_misnamed_events(ev: DataFrame) -> DataFrame:
+    """Give events filed under ``unknown`` back to the app that their payload names.
+
+    The sender wrote ``app``, ``event`` and ``version`` for ``app_name``,
+    ``event_name`` and ``app_version``. A row matches when its app column is
+    ``unknown``, the payload has no ``app_name`` (or null) and ``app`` is a
+    non-empty string of at most 255 characters. The event name follows under the
+    same conditions, and the version is copied if there is no ``app_version``. The
+    misnamed keys stay. Only rows under ``unknown`` parse their payload.
+    """
+    unknown = F.col("app_name") == F.lit(UNKNOWN)
+    staged = ev.withColumn("_payload", F.when(unknown, J.object_payload(F.col("event_data"))))
+    p = F.col("_payload")
+    staged = staged.withColumn("_app", F.when(J.text(p, "$.app_name").isNull(), _short_name(p, "$.app")))
+    renames = F.col("_app").isNotNull() & (F.col("event_name") == F.lit(UNKNOWN)) & J.text(p, "$.event_name").isNull()
+    staged = staged.withColumn("_event", F.when(renames, _short_name(p, "$.event")))
+    fields = p.cast("map<string,variant>")
+    version = F.when(F.map_contains_key(fields, "version") & ~F.map_contains_key(fields, "app_version"), J.value(p, "$.version"))
+    changes = F.map_filter(
+        F.create_map(F.lit("app_name"), F.col("_app").cast("variant"), F.lit("event_name"), F.col("_event").cast("variant"), F.lit("app_version"), version),
+        lambda _, v: v.isNotNull(),
+    )
+    others = F.map_filter(fields, lambda k, _: ~F.map_contains_key(F.col("_changes"), k))
+    staged = staged.withColumn("_changes", F.when(F.col("_app").isNotNull(), changes))
+    new = {
+        "app_name": F.coalesce("_app", "app_name"),
+        "event_name": F.coalesce("_event", "event_name"),
+        "event_data": F.coalesce(F.when(F.col("_app").isNotNull(), F.to_json(F.map_concat(others, F.col("_changes")))), F.col("event_data")),
+    }
+    return staged.select(*[new[c].alias(c) if c in new else F.col(c) for c in ev.columns])
+
+
 def delete_events(ev: DataFrame, where: Column) -> DataFrame:
     """Remove rows where ``where`` is true; rows where it is false or NULL stay."""
     return ev.filter(~F.coalesce(where, F.lit(False)))

@@ -1,7 +1,7 @@
 """Dashboard cards and labels built from the application roster.
 
-The roster, short labels and alias tables are small dimension tables. They
-are broadcast after a row-count check; events are aggregated (or limited per
+The roster, short labels and alias tables are small dimension tables without
+join hints: Spark broadcasts them while they are small. Events are aggregated (or limited per
 app) before they meet the roster, so the only shuffles carry partial
 aggregates and at most n rows per app and task.
 """
@@ -112,6 +112,23 @@ def cards_with_activity(cards: DataFrame) -> DataFrame:
     return cards.withColumn("last_event_at", F.coalesce(F.when(F.size("recent") > 0, newest), ntz(EPOCH)))
 
 
+def name_keys(roster: DataFrame) -> DataFrame:
+    """Every name that a roster entry goes by (``key``) and the first ``entry`` (``app_id``, ``name``) with it."""
+    names = F.concat(
+        F.array(roster["app_name"]),
+        F.coalesce(roster["extra_aliases"], F.array().cast("array<string>")),
+        F.array(F.replace(roster["app_id"], F.lit("_"), F.lit("-")), roster["name"]),
+    )
+    keys = roster.select("position", F.struct("app_id", "name").alias("entry"), F.explode(names).alias("key"))
+    return keys.filter(F.col("key").isNotNull()).groupBy("key").agg(F.min_by("entry", "position").alias("entry"))
+
+
+def with_app_id(ev: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``app_id`` of the roster entry that :func:`display_names` picks; NULL when none matches or the name is empty."""
+    keys = name_keys(roster).filter(F.col("key") != "").select("key", F.col("entry.app_id").alias("app_id"))
+    return ev.join(keys, ev["app_name"] == keys["key"], "left").drop("key")
+
+
 def display_names(ev: DataFrame, roster: DataFrame) -> DataFrame:
     """A display name per event from the first roster entry matching its app name.
 
@@ -120,18 +137,7 @@ def display_names(ev: DataFrame, roster: DataFrame) -> DataFrame:
     match keys are exploded from the roster, reduced to the smallest position
     per key and broadcast, so each event meets at most one entry.
     """
-    small = roster
-    candidates = F.concat(
-        F.array(small["app_name"]),
-        F.coalesce(small["extra_aliases"], F.array().cast("array<string>")),
-        F.array(F.replace(small["app_id"], F.lit("_"), F.lit("-")), small["name"]),
-    )
-    keys = (
-        small.select("position", "name", F.explode(candidates).alias("key"))
-        .filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.min_by("name", "position").alias("_display"))
-    )
+    keys = name_keys(roster).select("key", F.col("entry.name").alias("_display"))
     joined = ev.join(keys, ev["app_name"] == keys["key"], "left")
     name = F.col("app_name")
     display = F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_APP)).otherwise(F.coalesce("_display", name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from usagelake.operators import feeds, roster, stats
 from usagelake.operators.ordinal import kth_smallest
 from usagelake.plans.defaults import AS_OF, FOCUS_APP, RECENT_N
-from usagelake.sources.tables import read_events, read_table
+from usagelake.sources.tables import read_events, read_table, write_snapshot
 
 SUBSET_APPS = ("pick-path", "yard-board", "bin-audit", "trailer-check", "no-such-app")
 FEED_APPS = (None, "yard-board")
@@ -165,7 +165,7 @@ def events_by_app_sorted_job(spark: SparkSession, root: str) -> DataFrame:
 
 EVENTS_BY_APP_SORTED_SQL = """
 SELECT id, event_name, app_name, org, "timestamp", event_data, created_at,
-       CAST(row_number() OVER (ORDER BY app_name ASC, "timestamp" DESC, id DESC) AS INTEGER) AS rank
+       row_number() OVER (ORDER BY app_name ASC, "timestamp" DESC, id DESC) AS rank
 FROM usage_events
 """
 
@@ -347,6 +347,15 @@ def dashboard_snapshot_job(spark: SparkSession, root: str, as_of: dt.datetime =
     ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
     ros = read_table(spark, root, "app_roster")
     keys = roster.roster_keys(ros)
+    try:
+        return write_snapshot(snapshot_of(ev, keys, as_of, n), name="dashboard")
+    finally:
+        # Kept rows would answer later refreshes with old data.
+        ev.unpersist()
+
+
+def snapshot_of(ev: DataFrame, keys: DataFrame, as_of: dt.datetime, n: int) -> DataFrame:
+    """Ranked cards with the overall counters beside them, all from the kept rows ``ev``."""
     per_app = stats.statistics_by_app(ev, as_of)
     totals = per_app.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"all_{c}") for c in stats.COUNTERS])
     on_roster = ev.join(keys.select(F.col("app_key").alias("app_name")).distinct(), "app_name", "left_semi")

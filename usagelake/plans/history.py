@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from usagelake import schema as S
 from usagelake.functions import json as J
-from usagelake.operators import repair
+from usagelake.operators import enrich, quality, repair, roster
 from usagelake.plans.defaults import EARLY_CUTOFF, PORTAL_APP, PORTAL_URL_PATTERN
 from usagelake.session import scratch_path
 from usagelake.sources.tables import read_events, read_table, write_snapshot
@@ -124,3 +124,32 @@ def repair_history_job(
     clicks = repair.reattribute_clicks(names, emitter, pattern)
     published, _ = audited_timestamp_repair(clicks, cutoff, out, audit_source=ev)
     return published
+
+
+def recover_misnamed_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give events under ``unknown`` back to the app that their payload names, and publish the result as a snapshot."""
+    return write_snapshot(repair.recover_misnamed_events(read_events(spark, root)), out, "recovered", S.EVENTS)
+
+
+def publish_clean_events(ev: DataFrame, rules: DataFrame, apps: DataFrame, out: str) -> tuple[DataFrame, int]:
+    """Write the table that analysts query to ``out``, partitioned by event date; returns it and the number of retries removed.
+
+    Retries go first, then names, portal clicks and times are repaired, and every
+    event gets its roster app, organisation and clicked app.
+    """
+    once, retries = quality.without_retries(ev)
+    removed = retries.count()
+    log.info("clean events: %s retries removed", removed)
+    repaired = repair.repair_timestamps(repair.reattribute_clicks(repair.canonicalize_app_names(once, rules), PORTAL_APP, PORTAL_URL_PATTERN), EARLY_CUTOFF)
+    clean = enrich.with_payload(roster.with_app_id(repaired, apps)).select(
+        "id", "timestamp", "app_id", "app_name", "event_name", enrich.org_expr().alias("org"), enrich.clicked_app_expr().alias("clicked_app"), F.to_date("timestamp").alias("event_date")
+    )
+    # Ranges split a busy day over several tasks and still give each few dates.
+    clean.repartitionByRange("event_date", "id").write.partitionBy("event_date").parquet(out)
+    return ev.sparkSession.read.schema(clean.schema).parquet(out).select("id", "event_date", "timestamp", "app_id", "app_name", "event_name", "org", "clicked_app"), removed
+
+
+def publish_clean_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The event table for analysts: without retries, repaired, with app, organisation and clicked app."""
+    tables = [read_table(spark, root, name) for name in ("rename_rules", "app_roster")]
+    return publish_clean_events(read_events(spark, root), *tables, out or scratch_path(spark, "clean_events"))[0]

@@ -12,22 +12,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from usagelake import schema as S
 from usagelake.operators import ingest, quality
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_table, write_snapshot
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where nothing was written yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+from usagelake.sources.tables import existing_table, read_events, read_table, write_snapshot
 
 
 def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +31,7 @@ def ingest_bodies(raw: DataFrame, base_id: int, target: str, quarantine: str) ->
     numbering continues above ids already given.
     """
     spark = raw.sparkSession
-    done_ok, done_bad = _existing(spark, target), _existing(spark, quarantine)
+    done_ok, done_bad = existing_table(spark, target), existing_table(spark, quarantine)
     if done_ok is not None or done_bad is not None:
         lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
         in_range = F.col("seq").between(lo, hi) if lo is not None else F.lit(False)
@@ -106,7 +95,7 @@ def load_feeds(table: str, raw: DataFrame, bus: DataFrame, ledger: str, quaranti
     messages = messages.select(F.lit("messages").alias("feed"), "seq", "event_name", "app_name", "org", "timestamp", "event_data", "received_at", "reason", F.col("data").alias("content"))
     rows = bodies.unionByName(messages)
     base = ingest.max_id(spark.read.schema(S.EVENTS).parquet(table))
-    for done in (_existing(spark, ledger), _existing(spark, quarantine)):
+    for done in (existing_table(spark, ledger), existing_table(spark, quarantine)):
         if done is not None:
             rows = rows.join(done.select("feed", "seq"), ["feed", "seq"], "left_anti")
             base = max(base, ingest.max_id(done)) if "id" in done.columns else base

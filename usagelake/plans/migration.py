@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from usagelake.operators import migrate
 from usagelake.operators.ingest import max_id
 from usagelake.plans.defaults import AS_OF, RECENT_N
 from usagelake.session import scratch_path
-from usagelake.sources.tables import read_events, read_recorder, read_table, table_path
+from usagelake.sources.tables import read_events, read_recorder, read_table, table_path, write_snapshot
+
+log = logging.getLogger(__name__)
 
 RUN_AT = AS_OF
 
@@ -88,7 +91,8 @@ def migrate_recorder(
 
 def migrate_recorder_job(spark: SparkSession, root: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
     """The event table after an idempotent load of the legacy log."""
-    table, _ = migrate_recorder(spark, root, run_at)
+    table, report = migrate_recorder(spark, root, run_at)
+    log.info("legacy migration: %s", report.first().asDict())
     return table
 
 
@@ -107,7 +111,15 @@ def migration_counts_by_app_job(spark: SparkSession, root: str) -> DataFrame:
     ev = read_events(spark, root)
     added = migrate.new_events(decoded.filter(F.col("status") == F.lit(migrate.OK)), ev)
     after = ev.select("app_name").unionByName(added.select("app_name"))
-    return migrate.counts_by_app(decoded, after)
+    try:
+        return write_snapshot(migrate.counts_by_app(decoded, after), name="migration_counts")
+    finally:
+        decoded.unpersist()
+
+
+def reconcile_migration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which legacy events are missing, repeated, changed or without a source in the event table."""
+    return migrate.reconcile(_decoded(spark, root), read_events(spark, root))
 
 
 def payload_statistics_job(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from usagelake import schema as S
 from usagelake.session import configure, scratch_path
@@ -41,6 +42,16 @@ def read_recorder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     )
 
 
+def existing_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_snapshot(df: DataFrame, path: str | None = None, name: str = "snapshot", schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` as a new table version and return it read back from storage.
 

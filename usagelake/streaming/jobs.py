@@ -9,13 +9,15 @@ with overwrite (idempotent on replay).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from usagelake import schema as S
 from usagelake.functions.time import ntz
@@ -24,6 +26,10 @@ from usagelake.session import configure
 
 BATCH = "batch_id"
 IDS_FOLDER = "_ids"
+# Messages whose delivery one bitmap records.
+SEEN_BITS = 1 << 15
+# Snapshots that stay readable behind the newest one while a stream runs.
+KEPT_SNAPSHOTS = 24
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,32 +47,36 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        return reader.parquet(root) if schema is None else reader.schema(schema).parquet(root)
-    except AnalysisException:
-        return None
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches that are completely written below ``root``, oldest first. Only folder names are listed."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = files.Path(f"{root.rstrip('/')}/{BATCH}=*/_SUCCESS")
+    listed = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in listed or [])
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The output of the latest batch before ``batch_id`` under ``root``, or None.
+    """The output of the latest batch before ``batch_id`` under ``root``, or None."""
+    earlier = [b for b in _batches(spark, root) if b < batch_id]
+    return spark.read.parquet(batch_folder(root, earlier[-1])) if earlier else None
+
+
+def _snapshot_writer(root: str, keep: int) -> Callable[[DataFrame, int], None]:
+    """Writes each batch's full state to its own folder and expires older ones.
 
-    Batches run one after another, so that is normally batch ``batch_id - 1``,
-    read directly; only when it is missing (first batch, or a gap after a
-    failure) are the batch folders listed.
+    A run removes only snapshots that it wrote itself, and only those with ``keep``
+    newer ones, so whoever still reads a recent snapshot is not disturbed.
     """
-    if batch_id > 0:
-        direct = _read_batches(spark, batch_folder(root, batch_id - 1))
-        if direct is not None:
-            return direct
-    listed = _read_batches(spark, root)
-    if listed is None:
-        return None
-    last = listed.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    return listed.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    written: list[int] = []
+
+    def write(state: DataFrame, batch_id: int) -> None:
+        state.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        written.append(batch_id)
+        while len(written) > keep + 1:
+            old = state.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_folder(root, written.pop(0)))
+            old.getFileSystem(state.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+    return write
 
 
 def _start(
@@ -170,6 +180,35 @@ def bus_sink_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _first_deliveries(slots: int):
+    """Keeps rows whose ``seq`` was not seen before; the state of a group is a bitmap of its ``seq`` values."""
+
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.frombuffer(state.get[0], np.uint8).copy() if state.exists else np.zeros(SEEN_BITS // 8, np.uint8)
+        for frame in frames:
+            place = (frame["seq"].to_numpy() // slots) % SEEN_BITS
+            byte, bit = place >> 3, (1 << (place & 7)).astype(np.uint8)
+            new = ((seen[byte] & bit) == 0) & ~frame["seq"].duplicated().to_numpy()
+            np.bitwise_or.at(seen, byte[new], bit[new])
+            yield frame.loc[new, S.BUS_MESSAGES.names]
+        state.update((seen.tobytes(),))
+
+    return run
+
+
+def first_deliveries(messages: DataFrame, slots: int = 64) -> DataFrame:
+    """The messages of a stream without redeliveries: each ``seq`` once, however late it comes again.
+
+    What was seen is kept as one bit per ``seq``, in bitmaps of ``SEEN_BITS``
+    numbers. Consecutive numbers go to ``slots`` different bitmaps, so that the
+    messages of one batch spread over as many tasks.
+    """
+    slot, part = F.pmod("seq", F.lit(slots)), F.floor(F.col("seq") / F.lit(slots * SEEN_BITS))
+    return messages.withColumn("_slot", slot).withColumn("_part", part).groupBy("_slot", "_part").applyInPandasWithState(
+        _first_deliveries(slots), S.BUS_MESSAGES, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def fan_out_stream(
     spark: SparkSession,
     source: str,
@@ -182,16 +221,15 @@ def fan_out_stream(
     """Deliver every usage message of the bus to several sinks, each as its own query.
 
     ``sinks`` maps a name to ``(handler, checkpoint)``. Each sink has its own
-    checkpoint and its own de-duplication state on ``seq``, so one failing
-    sink neither stops the others nor loses rows: after a restart it resumes
-    from its own checkpoint and catches up. The de-duplication state holds
-    every seen ``seq`` (no watermark, so nothing is dropped for lateness) and
-    lives in RocksDB by default.
+    checkpoint and its own record of delivered messages (see
+    :func:`first_deliveries`), so one failing sink neither stops the others nor
+    loses rows: after a restart it resumes from its own checkpoint and catches
+    up. Nothing is dropped for lateness. The record lives in RocksDB by default.
     """
     queries = {}
     for name, (handler, checkpoint) in sinks.items():
         messages = read_stream(spark, source, S.BUS_MESSAGES, files_per_batch)
-        frame = messages.filter(F.col("event_type") == F.lit(ingest.USAGE_EVENT_TYPE)).dropDuplicates(["seq"])
+        frame = first_deliveries(messages.filter(F.col("event_type") == F.lit(ingest.USAGE_EVENT_TYPE)))
         queries[name] = _start(
             frame, handler, checkpoint, available_now, None, state_partitions=state_partitions, rocksdb_state=rocksdb_state
         )
@@ -206,13 +244,15 @@ def statistics_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
+    keep: int = KEPT_SNAPSHOTS,
 ) -> StreamingQuery:
     """Keep per-app running counters as events stream in.
 
     The state is one row per (app, event date) with the row count and the
     opens, updated in complete mode (no watermark, so no row is dropped for
     lateness) and kept in the checkpoint; replayed batches do not count twice.
-    Each batch writes the full state to ``snapshots/batch_id=<n>``. The
+    Each batch writes the full state to ``snapshots/batch_id=<n>``, and the last
+    ``keep`` snapshots before it stay. The
     trailing 24-hour figure is evaluated at read time by
     :func:`read_statistics`.
     """
@@ -222,16 +262,12 @@ def statistics_stream(
         F.count_if(F.col("event_name") == F.lit(stats.OPEN_EVENT)).alias("opens"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
-
-    return _start(state, handle, checkpoint, available_now, None, mode="complete", state_partitions=state_partitions)
+    return _start(state, _snapshot_writer(snapshots, keep), checkpoint, available_now, None, mode="complete", state_partitions=state_partitions)
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    snaps = spark.read.parquet(root)
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    return snaps.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    """The newest complete snapshot; no other snapshot's files are listed."""
+    return spark.read.parquet(batch_folder(root, _batches(spark, root)[-1]))
 
 
 def read_statistics(spark: SparkSession, snapshots: str, events: DataFrame, as_of: dt.datetime, window: dt.timedelta = stats.DAY) -> DataFrame:
@@ -277,15 +313,17 @@ def recent_stream(
     n: int = 15,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    keep: int = KEPT_SNAPSHOTS,
 ) -> StreamingQuery:
     """Keep each app's newest ``n`` events current, whatever the arrival order.
 
     Each batch merges the previous snapshot (at most ``n`` rows per app) with
     the new rows, keeps the newest ``n`` per app and writes
-    ``snapshots/batch_id=<n>``. A replayed batch rebuilds the same snapshot
+    ``snapshots/batch_id=<n>``; the last ``keep`` ones before it stay. A replayed batch rebuilds the same snapshot
     from the same predecessor, so nothing is counted twice.
     """
     frame = read_stream(spark, source, S.EVENTS, files_per_batch)
+    write = _snapshot_writer(snapshots, keep)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -295,7 +333,7 @@ def recent_stream(
             kept = previous.select(*feeds.FEED_COLUMNS)
             rows = kept.unionByName(rows.join(kept.select("id"), "id", "left_anti"))
         top = feeds.top_n_by(rows, "app_name", n, feeds.FEED_COLUMNS)
-        top.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
+        write(top, batch_id)
 
     return _start(frame, handle, checkpoint, available_now, None)
 
