@@ -4,7 +4,7 @@ Each stage takes the documents that the previous one kept and returns those it
 keeps, with the same columns. :func:`run` writes every stage's result to the
 shared folder, so a lost executor costs at most one stage's work.
 
-1. Documents without any text in a known language go.
+1. Documents go whose text is in no known language.
 2. Lines that an earlier document already has go, and documents left empty.
 3. Of near-duplicate documents, one stays.
 4. Documents with benchmark passages go.
@@ -30,15 +30,28 @@ from usagelake.session import configure
 from usagelake.sources.tables import table_path
 
 
+#: A text's score for its best language, as a multiple of an even share, from which on it counts as told.
+CLEAR = 1.05
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Documents whose id is not in ``unwanted``; stored first, so that Spark sees how few these are."""
     return docs.join(stored(unwanted.select("doc_id"), "unwanted-documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    # Only such texts score 0; a model without labels to learn from calls every text unknown.
-    return _without(docs, train_language_model(docs).predict(docs).where("score = 0"))
+def known_language(spark: SparkSession, docs: DataFrame, root: str, wanted: tuple[str, ...] | None = None) -> DataFrame:
+    """Drop documents in which no language can be told, and those in other languages than ``wanted`` (default: all that ``lang`` names).
+
+    No language can be told in null texts, in texts without a letter, and in those
+    that fit the best language hardly more than the average one. Without labels to
+    learn from, every text with a letter stays.
+    """
+    model = train_language_model(docs)
+    known = len(model.languages)
+    rejected = F.col("score") < (CLEAR / known if known > 1 else 0.0)
+    if wanted is not None and known:
+        rejected |= ~F.col("lang_pred").isin(*wanted)
+    return _without(docs, model.predict(docs).where((F.col("score") == 0) | rejected))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,21 +7,21 @@ the rows it shuffles:
 
 1. Documents with equal shingle sets are folded into one representative.
 2. Inverted lists of retained values bring representatives together. A pair
-   that is similar enough shares at least half of its retained values, hence
-   one of the rarest half of either sketch; only these are listed.
+   that is similar enough shares a known part of its retained values, hence one
+   of the rarest of either sketch; only so many of these are listed.
 3. Within a list, the sketch of the union estimates the similarity. Documents
    that may be similar are joined into families.
 4. Members of a family are compared on their full shingle sets, and the
    confirmed links form the groups.
 
-The estimate must reach ``ESTIMATE`` of the union sketch. A pair at a true
-similarity of 0.8 falls short of it with a probability of about 1e-5, at 0.85
-of about 3e-7.
+The estimate must reach :func:`least_estimate` of the union sketch. A pair at
+the wanted similarity falls short of it with a probability of about 1e-5.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,18 @@ from usagelake.llm.grouping import list_parts, map_groups, matching_texts, store
 from usagelake.llm.textblock import WHITE_SPACE, mix, shingle_hashes, text_blocks
 
 SKETCH = 48
-ESTIMATE = 0.55
 #: Rows of one list, and documents of one family, that a task compares with as many others at once.
 LIST_BLOCK, FAMILY_BLOCK = 1024, 512
 
 _PAD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def least_estimate(percent: int) -> float:
+    """The estimate from which on a pair is compared in full: 4.3 standard deviations of a sketch below ``percent``, 0.55 at most."""
+    wanted = percent / 100
+    return min(0.55, max(1 / SKETCH, wanted - 4.3 * (wanted * (1 - wanted) / SKETCH) ** 0.5))
+
+
 def _sets(column: pa.ChunkedArray, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, block in text_blocks(column, lower=True):
@@ -113,7 +118,7 @@ def _overlaps(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     return total
 
 
-def _list_links(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _list_links(table: pa.Table, edges: np.ndarray, estimate: float) -> Iterator[pa.RecordBatch]:
     """Links between documents of the same list whose sketches suggest a similarity."""
     ids = table.column("rep").to_numpy()
     column = table.column("sketch").combine_chunks()
@@ -129,13 +134,13 @@ def _list_links(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         a, b = (begins + a).ravel(), (begins + b).ravel()
         for i in range(0, len(a), 8192):
             x, y = a[i : i + 8192], b[i : i + 8192]
-            near = union_estimate(sketch[x], sketch[y]) >= ESTIMATE
+            near = union_estimate(sketch[x], sketch[y]) >= estimate
             found.append((ids[x[near]], ids[y[near]]))
     for low, high in zip(edges[:-1][~few], edges[1:][~few]):
         own, rows = lengths[low:high], sketch[low:high]
         kept = rows != _PAD
         both = _overlaps(rows[kept], np.nonzero(kept)[0], high - low)
-        found.append(_stars(both >= ESTIMATE * np.minimum(SKETCH, own[:, None] + own - both), ids[low:high]))
+        found.append(_stars(both >= estimate * np.minimum(SKETCH, own[:, None] + own - both), ids[low:high]))
     if found:
         yield _pairs(found)
 
@@ -172,6 +177,7 @@ def near_document_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Null, empty and blank texts have no shingles and stay alone. An empty
     table gives an empty result.
     """
+    estimate = least_estimate(percent)
     sets = stored(shingle_sets(docs, words), "shingle-sets")
     equal = ["n_shingles", "f1", "f2"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("rep"), F.min_by("sketch", "doc_id").alias("sketch")), "equal-sets")
@@ -180,7 +186,7 @@ def near_document_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     repeated = stored(values.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"), "retained-values")
     # Values that only one sketch retains are the rarest: they take up places without leading anywhere.
     size = F.size("sketch")
-    places = size - F.ceil(size * ESTIMATE).cast("int") + 1 - (size - F.size("shared"))
+    places = size - F.ceil(size * estimate).cast("int") + 1 - (size - F.size("shared"))
     listed = (
         values.join(repeated, "value")
         .groupBy("rep")
@@ -189,7 +195,7 @@ def near_document_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("rep", "sketch", F.explode(F.slice("shared", F.lit(1), F.greatest(places, F.lit(0)))).alias("item"))
         .select("rep", "sketch", "item.value", F.explode(list_parts(F.col("item.length"), F.col("rep"), LIST_BLOCK)).alias("part"))
     )
-    families = connected_components(map_groups(listed, ["value", "part"], _list_links, "a bigint, b bigint"))
+    families = connected_components(map_groups(listed, ["value", "part"], partial(_list_links, estimate=estimate), "a bigint, b bigint"))
 
     sizes = families.groupBy("component").agg(F.count("*").alias("length"))
     members = families.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", F.explode(list_parts(F.col("length"), F.col("node"), FAMILY_BLOCK)).alias("part"))
