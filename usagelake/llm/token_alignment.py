@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from usagelake.llm.grouping import stored
 
 #: Documents of a block, and words that a block or a task's word list holds at most before it is closed.
-BLOCK, BLOCK_WORDS, KNOWN_WORDS = 4096, 3_000_000, 400_000
+BLOCK, BLOCK_WORDS, KNOWN_WORDS = 4096, 1_200_000, 300_000
 
 _SPACE = "▁"
 # A word with the white space before it. The separators 1C to 1F are no white space to the byte-level
@@ -147,8 +147,9 @@ def _postings(block: int, words: Words, texts: list[np.ndarray]) -> Iterator[pa.
     each = counts[word]
     at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begins[word], each)
     keys = pair[at] * BLOCK + np.repeat(slot, each)
+    del at
     order = np.argsort(keys, kind="stable")
-    keys, times = keys[order], np.repeat(times, each)[order]
+    keys, times = keys[order], np.repeat(times.astype(np.int32), each)[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     keys, more = keys[first], np.add.reduceat(times, first) - 1
     pair, slot = keys // BLOCK, keys % BLOCK
