@@ -11,13 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelake import schema as S
 from usagelake.functions import json as J
 from usagelake.functions.time import ntz, wall_clock_text
 from usagelake.operators.ingest import MAX_TEXT, UNKNOWN
+from usagelake.operators.ordinal import global_ordinal
+from usagelake.operators.roster import app_key
+from usagelake.operators.search import folded_words
 
 CLICK_EVENT = "app_clicked"
 EPOCH = dt.datetime(1970, 1, 1)
@@ -136,6 +141,38 @@ def preview_name_repair(ev: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(T.StringType())
+def _bare_names(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: "".join(folded_words(name)), na_action="ignore")
+
+
+def propose_rename_rules(ev: DataFrame, roster: DataFrame, rules: DataFrame) -> DataFrame:
+    """App names in events that no rule repairs, with the roster apps that they may stand for.
+
+    A name is looked at in the column and in the payload, unless it is an app's own
+    or a rule's alias. Its candidates are the apps with a name of the same letters and
+    digits, whatever the case, accents, character width and separators. Events are
+    counted per exact name first; Python folds the distinct names only.
+    """
+    names = F.array_distinct(F.array_compact(F.array("app_name", J.text(J.object_payload(F.col("event_data")), "$.app_name"))))
+    counted = ev.select(F.explode(names).alias("alias"), "created_at").groupBy("alias").agg(F.count(F.lit(1)).alias("events"), F.max("created_at").alias("last_seen"))
+    keys = roster.select("position", app_key(roster).alias("app_key"), "app_id", "name", "extra_aliases")
+    known = keys.select(F.col("app_key").alias("alias")).union(rules.select("alias"))
+    forms = F.concat(F.array("app_key", "app_id", "name"), F.coalesce("extra_aliases", F.array().cast("array<string>")))
+    folded = keys.select("position", "app_key", F.explode(forms).alias("form")).filter(F.col("form").isNotNull()).select("position", "app_key", _bare_names("form").alias("bare"))
+    first = folded.filter(F.col("bare") != "").groupBy("bare", "app_key").agg(F.min("position").alias("position"))
+    apps = first.groupBy("bare").agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "app_key"))), lambda a: a["app_key"]).alias("candidates"))
+    open_names = counted.join(known, "alias", "left_anti").withColumn("bare", _bare_names("alias"))
+    return open_names.join(apps, "bare", "left").select("alias", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"), "events", "last_seen")
+
+
+def further_rules(proposals: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rename rules for the proposals with exactly one candidate; they come after the existing ``rules``."""
+    last = rules.agg(F.coalesce(F.max("priority"), F.lit(0))).first()[0]
+    sure = global_ordinal(proposals.filter(F.size("candidates") == 1).select("alias", F.col("candidates")[0].alias("canonical")), [F.col("alias")], "_place")
+    return sure.select((F.lit(last) + F.col("_place")).cast("int").alias("priority"), "alias", "canonical", F.lit(False).alias("label_from_payload"))
+
+
 def reattribute_clicks(ev: DataFrame, emitter: str, url_pattern: str) -> DataFrame:
     """File portal clicks under the portal again and record the clicked app.
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from usagelake import schema as S
 from usagelake.functions import json as J
-from usagelake.operators import enrich, quality, repair, roster
-from usagelake.plans.defaults import EARLY_CUTOFF, PORTAL_APP, PORTAL_URL_PATTERN
+from usagelake.functions.time import ntz
+from usagelake.operators import adoption, enrich, quality, repair, roster, sync
+from usagelake.plans.defaults import AS_OF, EARLY_CUTOFF, PORTAL_APP, PORTAL_URL_PATTERN
 from usagelake.session import scratch_path
 from usagelake.sources.tables import read_events, read_table, write_snapshot
 
@@ -153,3 +154,41 @@ def publish_clean_events_job(spark: SparkSession, root: str, out: str | None = N
     """The event table for analysts: without retries, repaired, with app, organisation and clicked app."""
     tables = [read_table(spark, root, name) for name in ("rename_rules", "app_roster")]
     return publish_clean_events(read_events(spark, root), *tables, out or scratch_path(spark, "clean_events"))[0]
+
+
+def propose_rename_rules_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """App-name spellings that no rule repairs yet; those with one candidate are written to ``out`` as further rules."""
+    apps, rules = (read_table(spark, root, name) for name in ("app_roster", "rename_rules"))
+    proposals = write_snapshot(repair.propose_rename_rules(read_events(spark, root), apps, rules), name="name_proposals")
+    repair.further_rules(proposals, rules).write.parquet(out or scratch_path(spark, "further_rules"))
+    return proposals
+
+
+# The backup store missed what arrived in this period.
+OUTAGE = (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 9))
+
+
+def sync_stores(primary: DataFrame, backup: DataFrame, out: str) -> DataFrame:
+    """Write the backup brought in line with ``primary`` to ``out``, check it by reading it back, and return the changes."""
+    changes = write_snapshot(sync.store_changes(primary, backup), name="backup_changes")
+    corrected = write_snapshot(sync.apply_changes(primary, backup, changes), out, schema=S.EVENTS)
+    if sync.store_changes(primary, corrected).head(1):
+        raise RuntimeError(f"the corrected backup at {out} still differs from the primary store")
+    return changes
+
+
+def sync_backup_store_job(spark: SparkSession, root: str, outage: tuple[dt.datetime, dt.datetime] = OUTAGE, out: str | None = None) -> DataFrame:
+    """The changes that bring a backup with an outage in line with the repaired event table."""
+    primary = write_snapshot(repair.delete_events(repair_history_job(spark, root), delete_predicate()), name="primary", schema=S.EVENTS)
+    missed = (F.col("created_at") >= ntz(outage[0])) & (F.col("created_at") < ntz(outage[1]))
+    return sync_stores(primary, repair.delete_events(read_events(spark, root), missed), out or scratch_path(spark, "backup"))
+
+
+def organisation_retention_job(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """How many organisations that took up an app in a week still use it in later weeks."""
+    return adoption.organisation_retention(publish_clean_events_job(spark, root), as_of)
+
+
+def attribute_app_opens_job(spark: SparkSession, root: str, portal: str = PORTAL_APP) -> DataFrame:
+    """The portal click that came before each app open."""
+    return adoption.attribute_app_opens(publish_clean_events_job(spark, root), read_table(spark, root, "app_roster"), portal)
