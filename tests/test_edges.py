@@ -293,3 +293,10 @@ def test_loading_both_feeds_twice_adds_each_row_once(spark, tmp_path):
         assert loaded.schema == S.EVENTS
         assert sorted((r.id, r.app_name) for r in loaded.filter("id > 7").collect()) == [(8, "a"), (9, "b"), (10, "c")]
         assert loaded.count() == 4 and spark.read.parquet(quarantine).count() == 2
+
+
+def test_projected_numbers_keep_their_spelling(spark):
+    data = [('{"org": 7.0}', "7.0"), ('{"org":1e3,"ORG":2}', "1e3"), ('{"org":1.50, "org":-0.10}', "-0.10"), ('{"org":12345678901234567890123}', "12345678901234567890123"), ('{"org":true}', "true"), ('{"org":{"b":1,"a":2}}', '{"a":2,"b":1}')]
+    rows = events(spark, [{"id": i, "event_data": d} for i, (d, _) in enumerate(data)] + [{"id": 50, "event_data": '{"url_params":{"ORG":2.00}}'}])
+    got = {r.id: r for r in enrich.project_payload(rows).collect()}
+    assert [got[i].org for i in range(len(data))] == [want for _, want in data] and got[50].url_org == "2.00"

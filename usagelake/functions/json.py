@@ -9,6 +9,8 @@ last value, as JavaScript and Python parsers do.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,6 +81,20 @@ def text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def exact_text(v: Column, document: Column, path: str) -> Column:
+    """Like :func:`text`, but numbers keep the spelling that they have in ``document``, the text that ``v`` was parsed from.
+
+    A variant holds a number's value only (``7`` for ``7.0``). Where the field is a
+    number, the last one of this value behind the path's last key is taken from the
+    text. ``path`` ends in a plain key: ``$.a.b``.
+    """
+    key = path.rsplit(".", 1)[1]
+    numbers = F.regexp_extract_all(document, F.lit(rf'(?<!\\)"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    value = F.try_variant_get(v, path, "double")
+    spelled = F.try_element_at(F.filter(numbers, lambda n: n.try_cast("double") == value), F.lit(-1))
+    return F.when(is_number(v, path), F.coalesce(spelled, text(v, path))).otherwise(text(v, path))
+
+
 def string_value(v: Column, path: str) -> Column:
     """The field when it is a JSON string, else NULL."""
     return F.when(type_name(v, path) == "STRING", text(v, path))

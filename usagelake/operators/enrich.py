@@ -203,9 +203,9 @@ def detail_records(ev: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def project_payload(ev: DataFrame, paths=DEFAULT_PROJECTION, keep=("id",)) -> DataFrame:
-    """Schema-on-read: each JSON path becomes a text column (see :func:`usagelake.functions.json.text`)."""
+    """Schema-on-read: each JSON path becomes a text column (see :func:`usagelake.functions.json.exact_text`)."""
     p = _payload()
-    return with_payload(ev).select(*keep, *[J.text(p, path).alias(name) for path, name in paths])
+    return with_payload(ev).select(*keep, *[J.exact_text(p, F.col("event_data"), path).alias(name) for path, name in paths])
 
 
 def filter_by_payload(ev: DataFrame, path: str, values: list[str]) -> DataFrame:
