@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import documents
 from usagelake.llm.grouping import stored
 from usagelake.llm.languages import train_language_model
-from usagelake.llm.nearest_vectors import nearest_vectors
+from usagelake.llm.nearest_vectors import DEPTH, nearest_vectors, posting_lists
 from usagelake.llm.toxicity import train_severity_model
 from usagelake.llm.url_rules import judge_urls
 from usagelake.llm.web_archives import archive_pages, normalise_archives, read_archives, write_archives
@@ -109,7 +109,7 @@ def test_nearest_vectors(spark):
     points = rng.normal(size=(1500, 8)) + 4 * rng.normal(size=(12, 8))[rng.integers(0, 12, 1500)]
     points[100:130] = points[100]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    rows += [(5000, None), (5001, []), (5002, [0.0] * 8), (5003, [1.0, None] + [1.0] * 6), (5004, [float("nan")] * 8), (5005, [float("inf")] * 8)]
+    rows += [(5000, None), (5001, []), (5002, [0.0] * 8), (5003, [1.0, None] + [1.0] * 6), (5004, [float("nan")] * 8), (5005, [float("inf")] * 8), (5006, [1.0] * 7), (None, [1.0] * 8)]
     frame = stored(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").withColumn("list", F.lit(1)), "test-vectors")
     got = {}
     for r in nearest_vectors(frame, F.col("vec_id") % 20 == 0, 10).orderBy("query_id", "rank").collect():
@@ -138,3 +138,16 @@ def test_nearest_vectors_in_many_lists(spark, tmp_path, count, shortest, longest
     best = np.argpartition(-scores, 20, axis=1)[:, :20]
     recall = sum(len(set(best[r.query_id // step]) & set(r.found)) for r in got) / best.size
     assert recall >= 0.95, recall
+
+
+def test_queries_meet_a_part_of_all_vectors(spark):
+    """Whole lists read, with vectors that stand in several of them counted each time."""
+    rng = np.random.default_rng(9)
+    shares = []
+    for count in (4_000, 40_000):
+        points = rng.normal(size=(count, 64))
+        frame = stored(spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * 64, points.ravel())})), "shared-vectors")
+        held, asked = posting_lists(frame, F.col("vec_id") % (count // 100) == 0, **DEPTH)
+        met = held.groupBy("list").count().join(asked.groupBy("list").agg(F.count("*").alias("queries")), "list").agg(F.sum(F.col("count") * F.col("queries"))).first()[0]
+        shares.append(met / count / 100)
+    assert shares[1] < 0.75 and shares[1] < shares[0], shares
