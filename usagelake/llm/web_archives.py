@@ -141,6 +141,14 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines if name}
 
 
+def _spread(files: DataFrame, most: int = 100_000) -> DataFrame:
+    """One row per task, or as few as ``most`` tasks allow.
+
+    Rows name files and are small, so without a fixed number Spark would merge them into one task.
+    """
+    return files.repartitionByRange(max(1, min(files.count(), most)), *files.columns)
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite WARC files so that every record is its own gzip member.
 
@@ -176,7 +184,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 ends = [*firsts[1:], len(index)]
                 yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"] * len(firsts), "first": firsts, "records": [e - f for f, e in zip(firsts, ends)]}, pa.schema([("archive", pa.string()), ("first", pa.int64()), ("records", pa.int64())]))
 
-    return stored(archives.repartition("archive").mapInArrow(run, "archive string, first bigint, records bigint"), "archive-records")
+    return stored(_spread(archives).mapInArrow(run, "archive string, first bigint, records bigint"), "archive-records")
 
 
 def read_archives(ranges: DataFrame, payloads: bool = True) -> DataFrame:
@@ -216,7 +224,7 @@ def read_archives(ranges: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return ranges.repartition("archive", "first").mapInArrow(run, "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary")
+    return _spread(ranges).mapInArrow(run, "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary")
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
