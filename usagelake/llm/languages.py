@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelake.llm.grouping import stored
 from usagelake.llm.textblock import byte_class, text_blocks
 
 #: N-grams are told apart by this many hash values.
@@ -76,17 +77,22 @@ class LanguageModel:
         return docs.select(docs["doc_id"], docs["text"]).mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def train_language_model(docs: DataFrame, usable: Column | None = None, per_language: int = 400, landmarks: int = 40, ridge: float = 0.01) -> LanguageModel:
+def train_language_model(docs: DataFrame, usable: Column | None = None, per_language: int = 400, landmarks: int = 40, ridge: float = 0.01, most_languages: int = 200) -> LanguageModel:
     """Learn the languages in ``lang`` from ``text``.
 
-    At most ``per_language`` labelled texts of each language take part, those
-    with the smallest hashed ids; ``landmarks`` of them span the kernel.
-    ``usable`` narrows the documents that may be learnt from. Without any
+    At most ``per_language`` labelled texts with a letter of each language take
+    part, those with the smallest hashed ids; ``landmarks`` of them span the
+    kernel. Of more than ``most_languages`` values of ``lang``, the most frequent
+    ones are learnt. Rows without a ``doc_id`` teach nothing. ``usable`` narrows the documents that may be learnt from. Without any
     labelled text with a letter the model predicts ``und`` only.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if usable is None else usable))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.lit(True) if usable is None else usable)).select("doc_id", "lang")
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(most_languages), "language-sizes")
+    # The smallest hashes lie below four times their expected bound, so that only a few rows of a language meet in a task.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    low = labelled.join(F.broadcast(sizes), "lang").where(place / 2.0**63 <= 4 * per_language / F.col("texts")).select("doc_id", "lang").distinct()
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    chosen = stored(low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language), "taught-documents")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def landmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
