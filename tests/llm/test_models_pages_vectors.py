@@ -15,7 +15,7 @@ from tests.llm.rows import documents
 from usagelake.llm.grouping import stored
 from usagelake.llm.languages import train_language_model
 from usagelake.llm.nearest_vectors import DEPTH, nearest_vectors, posting_lists
-from usagelake.llm.toxicity import train_severity_model
+from usagelake.llm.toxicity import best_cut, train_severity_model
 from usagelake.llm.url_rules import judge_urls
 from usagelake.llm.web_archives import archive_pages, normalise_archives, read_archives, write_archives
 from usagelake.session import scratch_path
@@ -56,9 +56,38 @@ def test_severity_rises_with_insults(spark):
     assert all(got[i].toxic == (n > 0) for i, _, n in rows if i % 2) and not got[900].toxic and not got[901].toxic
     mean = [np.mean([got[i].severity for i, _, n in rows if n == k]) for k in (0, 1, 3)]
     assert mean[0] < mean[1] < mean[2]
+    grades = spark.createDataFrame([(i, t, min(n, 2)) for i, t, n in rows], "doc_id bigint, text string, toxic int")
+    finer = train_severity_model(grades.where("doc_id % 2 = 0"))
+    got = {r.doc_id: r.severity for r in finer.predict(docs).collect()}
+    assert len(finer.thresholds) == 2 and np.mean([round(got[i]) == min(n, 2) for i, _, n in rows if i % 2]) > 0.95
     assert not train_severity_model(graded.where("toxic = 0")).predict(docs).where("toxic").count()
 
 
+def test_the_cut_leaves_the_fewest_texts_on_the_wrong_side():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        score, toxic = rng.integers(0, 6, 9).astype(float), rng.random(9) < 0.5
+        wrong = [((score > c) != toxic).sum() for c in np.arange(-0.5, 6)]
+        assert ((score > best_cut(score, toxic)) != toxic).sum() == min(wrong)
+
+
+def test_every_archive_has_a_task_of_its_own(spark):
+    records = spark.range(24).select("id", F.lit("http://a/").alias("url"), F.lit(b"x").alias("payload"), F.lit(None).cast("long").alias("refers_to")).repartition(6)
+    whole = write_archives(records, scratch_path(spark, "whole"))
+    ranges = normalise_archives(whole, scratch_path(spark, "members"))
+    assert ranges.count() == whole.count() == 6
+    assert read_archives(ranges).groupBy(F.spark_partition_id()).count().count() == 6
+
+
+def test_languages_with_many_texts_without_letters(spark):
+    """Letterless labelled texts do not take the places of the ones that teach."""
+    rng = random.Random(7)
+    rows = [(i, _invented(rng, ["aa", "bb"][i % 2]) if i % 100 < 2 else "12 34", ["aa", "bb"][i % 2], None) for i in range(4000)]
+    model = train_language_model(documents(spark, rows), per_language=20, landmarks=5)
+    got = {r.doc_id: r.lang_pred for r in model.predict(documents(spark, [r for r in rows if r[0] % 100 < 2])).collect()}
+    assert model.languages == ["aa", "bb"] and np.mean([got[i] == ["aa", "bb"][i % 2] for i in got]) > 0.95
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/ö x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/", None), (4, "http://b/\r\n", ""), (5, "http://c/", "\r\n\r\nWARC/1.1\r\n" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("id", F.lit(0))

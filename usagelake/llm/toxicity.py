@@ -34,17 +34,17 @@ def _features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SeverityModel:
-    """``grades[k]`` follows ``grades[k - 1]`` at ``thresholds[k - 1]``."""
+    """Grade k follows grade k - 1 at ``thresholds[k - 1]``; texts that score above ``cut`` count as toxic."""
 
-    def __init__(self, features: np.ndarray, weights: np.ndarray, thresholds: np.ndarray):
-        self.features, self.weights, self.thresholds = features, weights, thresholds
+    def __init__(self, features: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, cut: float):
+        self.features, self.weights, self.thresholds, self.cut = features, weights, thresholds, cut
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``severity`` (expected grade, from 0) and ``toxic`` (grade 1 or more is likelier than not).
+        """``doc_id``, ``severity`` (expected grade, from 0) and ``toxic`` (scored above the cut that parts the learnt texts best).
 
         Null and empty texts have no features; their severity is that of a text without telling words.
         """
-        known, weights, thresholds = self.features, self.weights, self.thresholds
+        known, weights, thresholds, cut = self.features, self.weights, self.thresholds, self.cut
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -52,7 +52,7 @@ class SeverityModel:
                     score = _scores(block, known, weights)
                     reached = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50)))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(first, len(block)), pa.array(reached.sum(axis=1)), pa.array(reached.max(axis=1, initial=0) > 0.5)], ["doc_id", "severity", "toxic"]
+                        [batch.column("doc_id").slice(first, len(block)), pa.array(reached.sum(axis=1)), pa.array(score > cut)], ["doc_id", "severity", "toxic"]
                     )
 
         return docs.select(docs["doc_id"], docs["text"]).mapInArrow(run, "doc_id bigint, severity double, toxic boolean")
@@ -76,10 +76,9 @@ def train_severity_model(graded: DataFrame, max_documents: int = 20_000, min_sco
     """Learn from ``doc_id``, ``text`` and an integer ``toxic`` label (0: harmless).
 
     At most ``max_documents`` labelled documents take part, chosen by hashed
-    id. Telling features differ in frequency between toxic and harmless texts
-    by at least ``min_score`` standard errors. Toxic texts with more telling
-    features than the median toxic text form the graver grade 2, the others
-    grade 1; labels above 1 are taken as grades as they are.
+    id. Telling features are more frequent in toxic or in harmless texts, by at
+    least ``min_score`` standard errors. Labels are the grades: with 0 and 1
+    only, there is one threshold, and the severity is the probability of grade 1.
     """
     rows = graded.where("toxic is not null and text is not null")
     total = rows.count()
@@ -104,11 +103,11 @@ def train_severity_model(graded: DataFrame, max_documents: int = 20_000, min_sco
     bad, good = counts.get(True, 0), counts.get(False, 0)
     if not bad or not good:
         sample.unpersist()
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0 if not bad else -50.0]))
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0 if not bad else -50.0]), np.inf if not bad else -np.inf)
     share = (F.col("bad") + F.col("good")) / (bad + good)
     error = F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
     words = sample.select(F.explode("features").alias("feature"), (F.col("toxic") > 0).cast("int").alias("y")).groupBy("feature").agg(F.sum("y").alias("bad"), F.sum(1 - F.col("y")).alias("good"))
-    telling = words.where("bad >= 5").where((F.col("bad") / bad - F.col("good") / good) >= min_score * error).select("feature")
+    telling = words.where("bad + good >= 5").where(F.abs(F.col("bad") / bad - F.col("good") / good) >= min_score * error).select("feature")
     known = np.sort(np.array([r["feature"] for r in telling.collect()], np.int64).view(np.uint64))
     codes = known.view(np.int64).tolist()
     table = sample.select("doc_id", "toxic", F.array_intersect("features", F.lit(codes) if codes else F.array().cast("array<bigint>")).alias("features")).orderBy("doc_id").toPandas()
@@ -116,11 +115,18 @@ def train_severity_model(graded: DataFrame, max_documents: int = 20_000, min_sco
     text = np.repeat(np.arange(len(table)), [len(f) for f in table["features"]])
     place = np.searchsorted(known, np.concatenate([np.asarray(f, np.int64) for f in table["features"]]).view(np.uint64))
     grade = table["toxic"].to_numpy().astype(int)
-    if grade.max() == 1:
-        found = np.bincount(text, minlength=len(table))
-        grade = grade + ((grade == 1) & (found > np.median(found[grade == 1])))
     weights, thresholds = fit_cumulative_link(text, place, grade, len(known), ridge)
-    return SeverityModel(known, weights, thresholds)
+    return SeverityModel(known, weights, thresholds, best_cut(np.bincount(text, weights[place], len(table)), grade > 0))
+
+
+def best_cut(score: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the widest gap between neighbouring scores that leaves the fewest texts on the wrong side."""
+    order = np.argsort(score, kind="stable")
+    score, toxic = np.concatenate([[score[order[0]] - 1], score[order], [score[order[-1]] + 1]]), toxic[order]
+    wrong = np.append(0, np.cumsum(toxic)) + np.append(0, np.cumsum(~toxic))[-1] - np.append(0, np.cumsum(~toxic))
+    gap = np.diff(score)
+    best = np.lexsort((-gap, np.where(gap > 0, wrong, len(score))))[0]
+    return float(score[best : best + 2].mean())
 
 
 def fit_cumulative_link(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, features: int, ridge: float, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
