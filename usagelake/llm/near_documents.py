@@ -2,8 +2,7 @@
 
 Every document is a set of word shingles. Its sketch holds the ``SKETCH``
 smallest hashes of the set under one hash function, so two similar documents
-retain mostly the same values. The search runs in four steps, each linear in
-the rows it shuffles:
+retain mostly the same values. The search runs in four steps:
 
 1. Documents with equal shingle sets are folded into one representative.
 2. Inverted lists of retained values bring representatives together. A pair
@@ -14,6 +13,9 @@ the rows it shuffles:
 4. Members of a family are compared on their full shingle sets, and the
    confirmed links form the groups.
 
+Lists and families that exceed a block are dealt into parts in which all their
+rows still meet; the copies that this takes grow with the square of their size.
+
 The estimate must reach :func:`least_estimate` of the union sketch. A pair at
 the wanted similarity falls short of it with a probability of about 1e-5.
 """
