@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import documents
 from usagelake.llm.grouping import stored
 from usagelake.llm.languages import train_language_model
-from usagelake.llm.nearest_vectors import DEPTH, nearest_vectors, posting_lists
+from usagelake.llm.nearest_vectors import DEPTH, _nearest, nearest_vectors, posting_lists
 from usagelake.llm.toxicity import best_cut, train_severity_model
 from usagelake.llm.url_rules import judge_urls
 from usagelake.llm.web_archives import archive_pages, normalise_archives, read_archives, write_archives
@@ -180,3 +180,17 @@ def test_queries_meet_a_part_of_all_vectors(spark):
         met = held.groupBy("list").count().join(asked.groupBy("list").agg(F.count("*").alias("queries")), "list").agg(F.sum(F.col("count") * F.col("queries"))).first()[0]
         shares.append(met / count / 100)
     assert shares[1] < 0.75 and shares[1] < shares[0], shares
+
+
+def test_a_task_passes_on_only_the_best_of_all_its_lists():
+    rng = np.random.default_rng(10)
+    points = rng.integers(-3, 4, (400, 4)).astype(float)
+    rows = [(i // 40, 0, 0, i, points[i]) for i in range(400)] + [(n, 0, 1, q, points[q]) for n in range(10) for q in (0, 7, 7, 399)]
+    columns = zip(*sorted(rows, key=lambda r: r[0]))
+    batch = pa.RecordBatch.from_arrays([pa.array(list(c)) for c in columns], ["list", "part", "asks", "vec_id", "embedding"])
+    got = [r for b in _nearest(5)(iter([batch.slice(0, 101), batch.slice(101)])) for r in b.to_pylist()]
+    want = []
+    for q in (0, 7, 399):
+        best = sorted((-points[i] @ points[q], i) for i in range(400) if i != q)[:5]
+        want += [{"query_id": q, "vec_id": i, "score": -s} for s, i in best]
+    assert got == want

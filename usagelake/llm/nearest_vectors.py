@@ -4,7 +4,8 @@ Vectors are gathered in small posting lists around centroids. A vector near the
 border between clusters goes to several lists, so that a query finds it in
 whichever it looks. A query walks a graph that joins every centroid to its
 neighbours, prunes the lists found by their distance relative to the nearest
-one, and compares the query exactly with every vector in the others.
+one, and compares the query exactly with every vector in the others. A task
+passes on only the best of all lists that it reads, not of each.
 
 Similarity is the inner product. One more dimension, which brings all stored
 vectors to the same length, turns the largest inner product into the smallest
@@ -23,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelake.llm.grouping import map_groups, stored
+from usagelake.llm.grouping import stored, whole_groups
 
 #: Vectors that the centroids are fitted on, and centroids, at most.
 SAMPLE, MAX_LISTS = 20_000, 4096
 #: Vectors of a list that a task holds at once.
 LIST_BLOCK = 8192
+#: Queries compared with a list at once, vectors found that a task sorts at least at once, and that it keeps before it passes them on.
+QUERY_BLOCK, MERGED, MOST_HELD = 512, 200_000, 2_000_000
 #: Nearest and random neighbours of a centroid in the graph, and centroids that a step of a walk leaves from.
 NEAR_LINKS, FAR_LINKS, FRONT = 24, 8, 16
 
@@ -160,30 +163,77 @@ def _posted(centroids: Centroids, stored_side: bool, width: int, ratio: float, l
     return run
 
 
+class _Best:
+    """The best ``count`` vectors found so far for each query, over all lists that a task reads."""
+
+    def __init__(self, count: int):
+        self.count = count
+        self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        self.sorted = self.waiting = 0
+        self.queries, self.least = np.zeros(0, np.int64), np.zeros(0)
+
+    def floor(self, queries: np.ndarray) -> np.ndarray:
+        """The score that a vector needs at least to be among a query's best."""
+        if not len(self.queries):
+            return np.full(len(queries), -np.inf)
+        at = np.minimum(np.searchsorted(self.queries, queries), len(self.queries) - 1)
+        return np.where(self.queries[at] == queries, self.least[at], -np.inf)
+
+    def add(self, query: np.ndarray, own: np.ndarray, score: np.ndarray) -> None:
+        self.found.append((query, own, score))
+        self.waiting += len(query)
+        if self.waiting > max(self.sorted, MERGED):
+            self.merge()
+
+    def merge(self) -> None:
+        query, own, score = (np.concatenate(c) for c in zip(*self.found))
+        order = np.lexsort((own, -score, query))
+        query, own, score = query[order], own[order], score[order]
+        # A vector found in several lists, or in repeated rows, takes one place only.
+        new = np.append(True, (query[1:] != query[:-1]) | (own[1:] != own[:-1]) | (score[1:] != score[:-1]))[: len(query)]
+        query, own, score = query[new], own[new], score[new]
+        self.queries, first, sizes = np.unique(query, return_index=True, return_counts=True)
+        best = np.arange(len(query)) - np.repeat(first, sizes) < self.count
+        self.least = np.where(sizes >= self.count, score[first + np.minimum(sizes, self.count) - 1], -np.inf) if len(query) else score
+        self.found, self.sorted, self.waiting = [(query[best], own[best], score[best])], int(best.sum()), 0
+
+    def rows(self) -> pa.RecordBatch:
+        self.merge()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in self.found[0]], ["query_id", "vec_id", "score"])
+
+
 def _nearest(count: int):
-    """The best ``count`` vectors of a part of a list for each query there; queries have ``asks`` 1."""
-
-    def run(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, asks = table.column("vec_id").to_numpy(), table.column("asks").to_numpy() == 1
-        for low, high in zip(edges[:-1], edges[1:]):
-            values, ask = _matrix(table.column("embedding").slice(low, high - low).combine_chunks()), asks[low:high]
-            held = values[~ask]
-            if not len(held) or not ask.any():
-                continue
-            # A repeated row takes one place only.
-            own, once = np.unique(ids[low:high][~ask], return_index=True)
-            held = held[once]
-            found = []
-            longest = np.sqrt((held**2).sum(axis=1).max())
-            for query, key in zip(values[ask], ids[low:high][ask]):
-                rough = held @ query
-                rough[own == key] = -np.inf
-                at = np.flatnonzero(rough >= (np.partition(rough, -count)[-count] if len(rough) > count else -np.finfo(float).max) - 1e-12 * longest * np.sqrt(query @ query))
-                # Summed in one fixed order, so that equal vectors tie.
-                score = (held[at] * query).sum(axis=1)
-                best = np.lexsort((own[at], -score))[:count]
-                found.append((np.full(len(best), key), own[at][best], score[best]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[i] for f in found])) for i in range(3)], ["query_id", "vec_id", "score"])
+    """The best ``count`` vectors for each query among the lists that a task reads; queries have ``asks`` 1."""
+
+    def meet(best: _Best, ids: np.ndarray, values: np.ndarray, ask: np.ndarray) -> None:
+        # A repeated row takes one place only.
+        own, once = np.unique(ids[~ask], return_index=True)
+        held = values[~ask][once]
+        longest = np.sqrt((held**2).sum(axis=1).max())
+        for first in range(0, int(ask.sum()), QUERY_BLOCK):
+            queries, keys = values[ask][first : first + QUERY_BLOCK], ids[ask][first : first + QUERY_BLOCK]
+            rough = queries @ held.T
+            rough[keys[:, None] == own] = -np.inf
+            least = best.floor(keys)
+            if len(own) > count:
+                least = np.maximum(least, np.partition(rough, -count, axis=1)[:, -count])
+            least = np.maximum(least - 1e-12 * longest * np.sqrt((queries**2).sum(axis=1)), -np.finfo(float).max)
+            query, at = np.nonzero(rough >= least[:, None])
+            # Summed in one fixed order, so that equal vectors tie.
+            best.add(keys[query], own[at], (held[at] * queries[query]).sum(axis=1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _Best(count)
+        for table, edges in whole_groups(batches, ["list", "part"]):
+            ids, asks = table.column("vec_id").to_numpy(), table.column("asks").to_numpy() == 1
+            for low, high in zip(edges[:-1], edges[1:]):
+                ask = asks[low:high]
+                if ask.any() and not ask.all():
+                    meet(best, ids[low:high], _matrix(table.column("embedding").slice(low, high - low).combine_chunks()), ask)
+            if best.sorted > MOST_HELD:
+                yield best.rows()
+                best = _Best(count)
+        yield best.rows()
 
     return run
 
@@ -228,6 +278,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, **dept
     parts = held.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("parts"))
     held = held.join(F.broadcast(parts), "list").select("list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.lit(0).alias("asks"), "vec_id", "embedding")
     asked = asked.join(F.broadcast(parts), "list").select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"), "vec_id", "embedding")
-    found = map_groups(held.union(asked), ["list", "part"], _nearest(count), "query_id bigint, vec_id bigint, score double")
+    met = held.union(asked).repartition("list", "part").sortWithinPartitions("list", "part")
+    found = met.mapInArrow(_nearest(count), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
