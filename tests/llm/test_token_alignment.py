@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -90,3 +91,21 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert Counter(r.doc_id for r in rows) == {None: 1, 1: 2, 2: 1}
     assert {r.count_sum == 3 * r.n_links for r in rows} == {True}
     assert align_tokens(docs.limit(0))[0].count() == 0
+
+
+def test_words_learnt_together_equal_words_learnt_alone():
+    folder = os.environ["TOKENIZER_DIR"]
+    together, alone = (token_alignment.Words(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")) for _ in range(2))
+    words = [w for t in [*ODD, *(f"word{i} x{i}y\nthing{i}," for i in range(400))] for w in token_alignment._WORD.findall(" " + t)]
+    calls = []
+    encode = together.second.encode
+    together.second.encode = lambda text: calls.append(text) or encode(text)
+    together.learn(words)
+    for word in words:
+        alone.learn([word])
+    assert together.keys() == alone.keys() and 0 < len(together.lost) == len(alone.lost)
+    assert len(calls) < len(together) / 10
+    for found in (together, alone):
+        ends = np.cumsum(found.sizes()[:, 3])
+        found.all = {w: (found.shown[i], found.sizes()[i].tolist(), found.pairs()[ends[i] - found.sizes()[i, 3] : ends[i]].tolist()) for w, i in found.items()}
+    assert together.all == alone.all

@@ -13,7 +13,7 @@ pair's document count, and a second pass over the bitmaps returns the counts to
 the documents. No task holds more than the bitmaps of one block.
 
 Texts repeat their words, so each distinct word with the white space before it
-is tokenized once per task. This is exact because neither tokenizer has tokens
+is tokenized once per task, together with other new words. This is exact because neither tokenizer has tokens
 that start in a word and end behind it, which is checked when they are loaded.
 """
 
@@ -22,7 +22,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from usagelake.llm.grouping import stored
 
 #: Documents of a block, and words that a block or a task's word list holds at most before it is closed.
 BLOCK, BLOCK_WORDS, KNOWN_WORDS = 4096, 1_200_000, 300_000
+#: New words that are tokenized as one text, and words of documents that wait for that.
+JOINED, WAITING = 256, 50_000
 
 _SPACE = "▁"
 # A word with the white space before it. The separators 1C to 1F are no white space to the byte-level
@@ -42,6 +45,9 @@ _BLANK, _INK = r"[^\S\r\x1c-\x1f]", r"[\S\r\x1c-\x1f]"
 _WORD = re.compile(rf"{_BLANK}*{_INK}+(?:(?<=\r){_BLANK}+{_INK}*)*|{_BLANK}+")
 _ACROSS = re.compile(rf"[^\s{_SPACE}](?:{_SPACE}|{_BLANK})|{_SPACE}{_BLANK}")
 
+# What follows an id in written groups: an id of the same side, the other side, a group, or the end of the word.
+_ENDS = ",|;\n"
+
 ROWS = "block bigint, slot int, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, a int, b int, plane int, documents int, bits binary"
 
 
@@ -53,7 +59,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Words(dict):
-    """Numbers of the words met so far; a new word is tokenized and aligned when it is looked up."""
+    """Numbers of the words met so far, in ``learn``'s order, and how their tokens match."""
 
     def __init__(self, byte_level: str, pieces: str):
         import sentencepiece
@@ -64,45 +70,87 @@ class Words(dict):
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         letters = _byte_letters()
-        self.first_bytes = {i: bytes(map(letters.get, t)) for t, i in self.first.get_vocab(with_added_tokens=False).items() if all(c in letters for c in t)}
+        vocabulary = self.first.get_vocab(with_added_tokens=False)
+        self.first_bytes = [b""] * self.first.get_vocab_size(with_added_tokens=True)
+        for token, i in vocabulary.items():
+            if all(c in letters for c in token):
+                self.first_bytes[i] = bytes(map(letters.get, token))
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(map(_ACROSS.search, names)):
             raise ValueError(f"{pieces} has pieces that reach across the end of a word")
         self.second_bytes = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace(_SPACE, " ").encode() for i, n in enumerate(names)]
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, held)), np.int64) for held in (self.first_bytes, self.second_bytes))
+        self.written = [f"{i}{end}" for i in range(max(len(self.first_bytes), len(names))) for end in _ENDS]
         self.clear()
 
     def clear(self) -> None:
         super().clear()
         self.shown: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.pairs: list[list[int]] = []
-
-    def __missing__(self, word: str) -> int:
-        a = self.first.encode(word, add_special_tokens=False).ids
+        #: Words that a tokenizer does not give back byte for byte.
+        self.lost: set[int] = set()
+        self._sizes, self._pairs = [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)]
+
+    def sizes(self) -> np.ndarray:
+        """Each word's numbers of A tokens, B tokens, groups and links."""
+        self._sizes = [np.concatenate(self._sizes)]
+        return self._sizes[0]
+
+    def pairs(self) -> np.ndarray:
+        """The linked pairs of all words, one word after another."""
+        self._pairs = [np.concatenate(self._pairs)]
+        return self._pairs[0]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Tokenize and align the new ones among ``words``.
+
+        Words that can follow each other in a text are tokenized as one, some hundred at a time.
+        """
+        new = [w for w in dict.fromkeys(words) if w not in self]
+        joined = [w for w in new if w[0] in " \n" and not w[-1].isspace()]
+        for first in range(0, len(joined), JOINED):
+            self._align(joined[first : first + JOINED])
+        for word in new:
+            if word not in self:
+                self._align([word])
+
+    def _align(self, words: list[str]) -> None:
+        text = "".join(words)
+        a = self.first.encode(text, add_special_tokens=False).ids
         # The second tokenizer puts a space in front of every text but an empty one by itself.
-        b = [self.second.piece_to_id(_SPACE)] if word == " " else self.second.encode(word[1:] if word[0] == " " else word)[word[0] != " " :]
-        left, right = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        number = self[word] = len(self.shown)
-        if not b"".join(left) == b"".join(right) == word.encode():
+        b = [self.second.piece_to_id(_SPACE)] if text == " " else self.second.encode(text[1:] if text[0] == " " else text)[text[0] != " " :]
+        ends = np.cumsum([len(w.encode()) for w in words])
+        same = b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == text.encode()
+        if same:
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            left, right = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+            cuts = np.intersect1d(left, right, assume_unique=True)
+            same = np.array_equal(cuts[np.searchsorted(cuts, ends)], ends)
+        if not same and len(words) > 1:
+            self._align(words[: len(words) // 2])
+            self._align(words[len(words) // 2 :])
+            return
+        self.update(zip(words, range(len(self), len(self) + len(words))))
+        if not same:
+            self.lost.add(len(self) - 1)
             self.shown.append("")
-            self.sizes.append((-1, 0, 0, 0))
-            self.pairs.append([])
-            return number
-        groups, pairs, i, j = [], [], 0, 0
-        while i < len(a):
-            low_i, low_j, x, y = i, j, len(left[i]), len(right[j])
-            i, j = i + 1, j + 1
-            while x != y:
-                if x < y:
-                    x, i = x + len(left[i]), i + 1
-                else:
-                    y, j = y + len(right[j]), j + 1
-            groups.append(",".join(map(str, a[low_i:i])) + "|" + ",".join(map(str, b[low_j:j])))
-            pairs += [p << 32 | q for p in a[low_i:i] for q in b[low_j:j]]
-        self.shown.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups), len(pairs)))
-        self.pairs.append(pairs)
-        return number
+            self._sizes.append(np.zeros((1, 4), np.int64))
+            return
+        # The group of every token and the word of every group.
+        of_a, of_b, word = np.searchsorted(cuts, left), np.searchsorted(cuts, right), np.searchsorted(ends, cuts)
+        n_a, n_b = np.bincount(of_a), np.bincount(of_b)
+        to_a, to_b = np.cumsum(n_a), np.cumsum(n_b)
+        self._sizes.append(np.stack([np.bincount(word, n).astype(np.int64) for n in (n_a, n_b, np.ones(len(cuts)), n_a * n_b)], axis=1))
+        each = n_b[of_a]
+        at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - (to_b - n_b)[of_a], each)
+        self._pairs.append(np.repeat(a, each) << 32 | b[at])
+        # Every id is written with what follows it: a group's A ids, then its B ids.
+        parts = np.zeros(len(a) + len(b), np.int64)
+        ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        ends_a[to_a - 1] = 1
+        ends_b[to_b - 1] = np.where(np.append(word[1:] != word[:-1], True), 3, 2)
+        parts[np.arange(len(a)) + (to_b - n_b)[of_a]] = a * len(_ENDS) + ends_a
+        parts[np.arange(len(b)) + to_a[of_b]] = b * len(_ENDS) + ends_b
+        self.shown += "".join(map(self.written.__getitem__, parts.tolist())).split("\n")[:-1]
 
 
 def _bitmaps(pair: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -140,10 +188,11 @@ def _postings(block: int, words: Words, texts: list[np.ndarray]) -> Iterator[pa.
     keys, times = np.unique(np.repeat(np.arange(len(texts)), lengths) << 32 | np.concatenate(texts), return_counts=True)
     slot, word = keys >> 32, keys & 0xFFFFFFFF
     used, word = np.unique(word, return_inverse=True)
-    held = [words.pairs[w] for w in used]
-    counts = np.array([len(h) for h in held])
-    names, pair = np.unique(np.array([p for h in held for p in h], np.int64), return_inverse=True)
-    begins = np.append(0, np.cumsum(counts))
+    links = words.sizes()[:, 3]
+    counts = links[used]
+    begins = np.cumsum(counts) - counts
+    held = np.arange(counts.sum()) + np.repeat((np.cumsum(links) - links)[used] - begins, counts)
+    names, pair = np.unique(words.pairs()[held], return_inverse=True)
     each = counts[word]
     at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begins[word], each)
     keys = pair[at] * BLOCK + np.repeat(slot, each)
@@ -169,34 +218,49 @@ def _index(byte_level: str, pieces: str):
         words = Words(byte_level, pieces)
         block = TaskContext.get().partitionId() << 32
         texts: list[np.ndarray] = []
-        ids, sizes, hashes, held = [], [], [], 0
+        ids, hashes, waiting, held, count = [], [], [], 0, 0
 
         def close() -> Iterator[pa.RecordBatch]:
-            columns = dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.array(sizes, np.int64).T))
-            yield _batch(len(ids), block=np.full(len(ids), block), slot=np.arange(len(ids)), doc_id=ids, groups_sha256=hashes, **columns)
-            yield from _postings(block, words, texts)
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py()
-                found = [words[w] for w in _WORD.findall(" " + text)] if text else []
-                total = np.array([words.sizes[w] for w in found], np.int64).reshape(-1, 4)
-                if not found or total[:, 0].min() < 0:
-                    found, total = [], total[:0]
+            nonlocal block, held
+            if ids:
+                owner = np.repeat(np.arange(len(ids)), list(map(len, texts)))
+                sizes = words.sizes()[np.concatenate(texts)]
+                columns = {n: np.bincount(owner, sizes[:, i], len(ids)).astype(np.int64) for i, n in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
+                yield _batch(len(ids), block=np.full(len(ids), block), slot=np.arange(len(ids)), doc_id=ids, groups_sha256=hashes, **columns)
+                yield from _postings(block, words, texts)
+                block, held = block + 1, 0
+                for rows in (texts, ids, hashes):
+                    rows.clear()
+
+        def add() -> Iterator[pa.RecordBatch]:
+            """Put the waiting documents into blocks."""
+            nonlocal held, count
+            words.learn(chain.from_iterable(found for _, found in waiting))
+            for doc_id, found in waiting:
+                found = list(map(words.__getitem__, found))
+                if not words.lost.isdisjoint(found):
+                    found = []
                 ids.append(doc_id)
-                sizes.append(total.sum(axis=0))
-                hashes.append(hashlib.sha256(";".join([words.shown[w] for w in found]).encode()).hexdigest() if found else "")
+                hashes.append(hashlib.sha256(";".join(map(words.shown.__getitem__, found)).encode()).hexdigest() if found else "")
                 texts.append(np.array(found, np.int64))
                 held += len(found)
-                if len(ids) == BLOCK or held > BLOCK_WORDS or len(words) > KNOWN_WORDS:
+                if len(ids) == BLOCK or held > BLOCK_WORDS:
                     yield from close()
-                    block, held = block + 1, 0
-                    for rows in (texts, ids, sizes, hashes):
-                        rows.clear()
-                    if len(words) > KNOWN_WORDS:
-                        words.clear()
-        if ids:
-            yield from close()
+            waiting.clear()
+            count = 0
+            if len(words) > KNOWN_WORDS:
+                yield from close()
+                words.clear()
+
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                text = text.as_py()
+                waiting.append((doc_id, _WORD.findall(" " + text) if text else []))
+                count += len(waiting[-1][1]) + 1
+                if count > WAITING:
+                    yield from add()
+        yield from add()
+        yield from close()
 
     return run
 
