@@ -133,8 +133,9 @@ def normalize_bus_messages(bus: DataFrame, event_type: str = USAGE_EVENT_TYPE) -
     falling back to the delivery time in whole seconds.
     """
     doc = J.object_payload(F.col("data"))
-    rows = bus.filter(F.col("event_type") == F.lit(event_type)).dropDuplicates(["seq"])
-    return rows.withColumn("_doc", doc).select(
+    rows = bus.filter(F.col("event_type") == F.lit(event_type)).dropDuplicates(["seq"]).withColumn("_doc", doc)
+    # A filter on ``reason`` stops above the generator; below it, it would parse the payload again for each test.
+    return rows.withColumn("_doc", F.explode(F.array("_doc"))).select(
         "seq",
         F.coalesce(J.text(F.col("_doc"), "$.event_name"), F.lit(UNKNOWN)).alias("event_name"),
         F.coalesce(J.text(F.col("_doc"), "$.app_name"), F.lit(UNKNOWN)).alias("app_name"),
